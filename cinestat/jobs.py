@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.operators import analytics as A
+from cinestat.operators import catalog as C
+from cinestat.operators import documents as D
 from cinestat.operators import ingest as I
 from cinestat.operators import quality as Q
+from cinestat.operators import sketches as S
+from cinestat.plans import landing as L
+from cinestat.plans import report as R
 from cinestat.sources.tables import read_table
 
 
@@ -221,3 +226,117 @@ def future_rating_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def out_of_range_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.out_of_range_ratings(read_table(spark, source_dir, "rating_lines"))
+
+
+def genre_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.genre_pair_counts(_movies(spark, source_dir))
+
+
+def upsert_movie_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per movie id, merged from catalog and correction files."""
+    return C.current_catalog(read_table(spark, source_dir, "movie_lines"))
+
+
+def dedupe_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct rating events, landed as a table and read back."""
+    path = L.land(spark, A.dedupe_ratings(_ratings(spark, source_dir)), "deduped-ratings")
+    return spark.read.parquet(path)
+
+
+# --- landing jobs and the report ---------------------------------------------
+
+def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.load_ratings(spark, read_table(spark, source_dir, "rating_lines"))[1]
+
+
+def load_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.load_movies(spark, read_table(spark, source_dir, "movie_lines"))[1]
+
+
+def analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.analytics_report(
+        spark, read_table(spark, source_dir, "rating_lines"), read_table(spark, source_dir, "movie_lines")
+    )
+
+
+# --- documents ---------------------------------------------------------------
+
+def _stored_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.movies_from_documents(read_table(spark, source_dir, "movie_docs"))
+
+
+def _stored_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.ratings_from_documents(read_table(spark, source_dir, "rating_docs"))
+
+
+def movies_to_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.movies_to_documents(_movies(spark, source_dir))
+
+
+def movies_to_documents_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.movies_to_documents(I.ingest_movies(read_table(spark, source_dir, "movie_lines"), compat=True))
+
+
+def ratings_to_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.ratings_to_documents(_ratings(spark, source_dir))
+
+
+def write_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movie documents appended to a new folder target, as stored there."""
+    return L.round_trip_documents(spark, D.movies_to_documents(_movies(spark, source_dir)))
+
+
+def movies_from_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_movies(spark, source_dir)
+
+
+def ratings_from_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_ratings(spark, source_dir)
+
+
+def dedupe_movie_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.dedupe_movie_documents(_stored_movies(spark, source_dir))
+
+
+def dedupe_rating_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.dedupe_rating_documents(_stored_ratings(spark, source_dir))
+
+
+def migrate_movie_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored movies in catalog genre spelling, written to a new table and read back."""
+    path = L.land(spark, D.migrate_movie_documents(_stored_movies(spark, source_dir)), "migrated-movies")
+    return spark.read.parquet(path)
+
+
+def catalog_store_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.catalog_store_diff(_movies(spark, source_dir), _stored_movies(spark, source_dir))
+
+
+def rating_store_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.rating_store_diff(_ratings(spark, source_dir), _stored_ratings(spark, source_dir))
+
+
+def export_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.export_collections(
+        spark, read_table(spark, source_dir, "movie_lines"), read_table(spark, source_dir, "rating_lines")
+    )
+
+
+def import_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.import_collections(
+        spark, read_table(spark, source_dir, "movie_docs"), read_table(spark, source_dir, "rating_docs")
+    )[1]
+
+
+# --- estimates ---------------------------------------------------------------
+
+def approx_distinct_raters_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.approx_distinct_raters_by_year(_movies(spark, source_dir), _ratings(spark, source_dir))
+
+
+def approx_most_rated_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.heavy_hitter_movies(_ratings(spark, source_dir))
+
+
+def approx_movie_popularity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.movie_popularity_quantiles(_ratings(spark, source_dir))

@@ -234,3 +234,34 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
             F.sum("rating").cast("bigint").alias("rating_sum"),
         )
     )
+
+
+def genre_pair_counts(movies: DataFrame) -> DataFrame:
+    """Movie lines per pair of labels carried together, lower flag position first.
+
+    A genre list is already in flag order and holds at most nineteen labels,
+    so the pairs of one movie are built inside its own row (at most 171)
+    with array functions; nothing is joined or grouped to find them.
+    """
+    g = F.col("genres")
+    n = F.size(g)
+    pairs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), n - 2),
+            lambda i: F.transform(
+                F.sequence(i + 1, n - 1),
+                lambda j: F.struct(F.get(g, i).alias("genre_a"), F.get(g, j).alias("genre_b")),
+            ),
+        )
+    )
+    return (
+        movies.where(n >= 2)
+        .select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b"))
+        .agg(F.count(F.lit(1)).alias("n_movies"))
+    )
+
+
+def dedupe_ratings(ratings: DataFrame) -> DataFrame:
+    """Each distinct (user, movie, rating, timestamp) once; re-rates stay."""
+    return ratings.select("user_id", "movie_id", "rating", "timestamp").distinct()
