@@ -43,35 +43,44 @@ MOVIE_LINE_PATTERN = (
 )
 
 
+def _rating_fields(value: Column) -> tuple[Column, list[Column]]:
+    """The acceptance test of a rating line and its four typed fields.
+
+    Only code-generated expressions are used: the filter evaluates the line
+    regular expression once and stops at the first failing test, and in a
+    projection Spark computes the shared split once for all four fields.
+    """
+    fields = literal_split(value, "\t")
+    typed = [
+        F.get(fields, 0).try_cast("int"),
+        F.get(fields, 1).try_cast("int"),
+        F.get(fields, 2).try_cast("int"),
+        F.get(fields, 3).try_cast("bigint"),
+    ]
+    ok = value.rlike(RATING_LINE_PATTERN)
+    for c in typed:
+        ok = ok & c.isNotNull()
+    return F.coalesce(ok, F.lit(False)), typed
+
+
 def parse_ratings(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed rating columns plus ``_ok``; ``keep`` names raw columns to carry along."""
-    fields = literal_split(F.col("value"), "\t")
-    shaped = F.col("value").rlike(RATING_LINE_PATTERN)
-    user_id = F.get(fields, 0).try_cast("int")
-    movie_id = F.get(fields, 1).try_cast("int")
-    rating = F.get(fields, 2).try_cast("int")
-    ts = F.get(fields, 3).try_cast("bigint")
-    parsed = lines.select(
+    """Typed rating columns plus ``_ok``; ``keep`` names raw columns to carry along.
+
+    The typed columns are meaningful only where ``_ok`` is true.
+    """
+    ok, typed = _rating_fields(F.col("value"))
+    return lines.select(
         *(keep or []),
         F.col("value"),
-        F.when(shaped, user_id).alias("user_id"),
-        F.when(shaped, movie_id).alias("movie_id"),
-        F.when(shaped, rating).alias("rating"),
-        F.when(shaped, ts).alias("timestamp"),
-    )
-    ok = F.coalesce(
-        F.col("user_id").isNotNull()
-        & F.col("movie_id").isNotNull()
-        & F.col("rating").isNotNull()
-        & F.col("timestamp").isNotNull(),
-        F.lit(False),
+        *[c.alias(name) for c, name in zip(typed, RATING_COLUMNS)],
+        ok.alias("_ok"),
     )
-    return parsed.withColumn("_ok", ok)
 
 
 def ingest_ratings(lines: DataFrame) -> DataFrame:
     """Accepted ratings: ``user_id, movie_id, rating, timestamp``; repeats stay."""
-    return parse_ratings(lines).where("_ok").select(*RATING_COLUMNS)
+    ok, typed = _rating_fields(F.col("value"))
+    return lines.where(ok).select(*[c.alias(name) for c, name in zip(typed, RATING_COLUMNS)])
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
