@@ -28,7 +28,7 @@ def scan_text_folder(
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(root).toUri().toString().rstrip("/") + "/"
+    prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
 
     lines = (
         spark.read.option("lineSep", line_sep)
@@ -49,9 +49,11 @@ def scan_text_folder(
     )
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     joined = lines.join(splits, ["_path", "_block"])
+    # Compare path components only: "file:/x", "file:///x" and "hdfs://host/x" all name /x.
+    path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     file_name = F.when(
-        F.startswith(F.col("_path"), F.lit(prefix)),
-        F.substring(F.col("_path"), len(prefix) + 1, 1 << 30),
+        F.startswith(path_only, F.lit(prefix)),
+        F.substring(path_only, len(prefix) + 1, 1 << 30),
     ).otherwise(F.col("_path"))
     return joined.select(
         "value",
