@@ -340,3 +340,12 @@ def approx_most_rated_movies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_movie_popularity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.movie_popularity_quantiles(_ratings(spark, source_dir))
+
+
+# --- rating model ---------------------------------------------------------------
+
+def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out (user, movie) pairs with their rating and the model's prediction."""
+    from cinestat.operators import model as M
+
+    return M.held_out_predictions(_ratings(spark, source_dir))
