@@ -51,7 +51,7 @@ dated_movies AS (
     FROM parsed_movies
 ),
 movies AS (
-    SELECT file_name, line_no, movie_id, f[2] AS title, release, video_release, f[5] AS imdb_url,
+    SELECT file_name, line_no, flags, movie_id, f[2] AS title, release, video_release, f[5] AS imdb_url,
            [['unknown', 'Action', 'Adventure', 'Animation', 'Children''s', 'Comedy', 'Crime',
              'Documentary', 'Drama', 'Fantasy', 'Film-Noir', 'Horror', 'Musical', 'Mystery',
              'Romance', 'Sci-Fi', 'Thriller', 'War', 'Western'][i]
@@ -290,6 +290,152 @@ SELECT f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS position
 FROM (SELECT string_split(value, '|') AS f FROM genre_lines)
 WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL"""
 
+# The original exporter's parse: the video date copies the release date and
+# two labels keep that exporter's spelling.
+_MOVIES_COMPAT = (
+    _MOVIES.replace("'Children''s'", "'Children'").replace("'Thriller'", "'Thrille'")
+    .replace("movie_id, f[2] AS title, release, video_release,", "movie_id, f[2] AS title, release, release AS video_release,")
+)
+
+_DATE_DOCUMENT = """CASE WHEN {d} IS NOT NULL THEN json_object('$date', json_object('$numberLong', CAST(epoch_ms({d}) AS VARCHAR))) END"""
+
+_MOVIE_DOCUMENT = (
+    "json_object('movie_id', movie_id, 'title', title, 'release', " + _DATE_DOCUMENT.format(d="release")
+    + ", 'video_release', " + _DATE_DOCUMENT.format(d="video_release")
+    + ", 'imdb_url', imdb_url, 'genres', genres)::VARCHAR AS document"
+)
+
+MOVIES_TO_DOCUMENTS = _with(_MOVIES) + "SELECT " + _MOVIE_DOCUMENT + " FROM movies"
+
+MOVIES_TO_DOCUMENTS_COMPAT = _with(_MOVIES_COMPAT) + "SELECT " + _MOVIE_DOCUMENT + " FROM movies"
+
+INGEST_MOVIES_COMPAT = _with(_MOVIES_COMPAT) + (
+    "SELECT movie_id, title, release, video_release, imdb_url, genres FROM movies"
+)
+
+RATINGS_TO_DOCUMENTS = _with(_RATINGS) + """
+SELECT json_object('user_id', user_id, 'movie_id', movie_id, 'rating', rating,
+                   'timestamp', json_object('$numberLong', CAST("timestamp" AS VARCHAR)))::VARCHAR AS document
+FROM ratings"""
+
+REJECTED_MOVIES = _with(_MOVIES) + r"""
+SELECT l.value AS raw_line, 'corrupted movie record: ' || regexp_replace(l.value, '\|+$', '') AS message
+FROM movie_lines l ANTI JOIN movies m ON l.file_name = m.file_name AND l.line_no = m.line_no"""
+
+DECODE_GENRES = _with(_MOVIES) + r"""
+, genre_names AS (
+    SELECT list(f[1] ORDER BY TRY_CAST(f[2] AS INTEGER)) AS names
+    FROM (SELECT string_split(value, '|') AS f FROM genre_lines)
+    WHERE len(f) >= 2 AND TRY_CAST(f[2] AS INTEGER) BETWEEN 0 AND 18
+)
+SELECT movie_id, [g.names[i] FOR i IN range(1, 20) IF flags[i] = 1] AS genres FROM movies, genre_names g"""
+
+LOAD_RATINGS = _with(_RATINGS) + """
+SELECT 'ratings' AS table_name, (SELECT COUNT(*) FROM ratings)::BIGINT AS n_rows
+UNION ALL
+SELECT 'rejected_ratings', ((SELECT COUNT(*) FROM rating_lines) - (SELECT COUNT(*) FROM ratings))::BIGINT"""
+
+LOAD_MOVIES = _with(_MOVIES) + """
+SELECT 'movies' AS table_name, (SELECT COUNT(*) FROM movies)::BIGINT AS n_rows
+UNION ALL
+SELECT 'rejected_movies', ((SELECT COUNT(*) FROM movie_lines) - (SELECT COUNT(*) FROM movies))::BIGINT"""
+
+EXPORT_COLLECTIONS = _with(_RATINGS, _MOVIES) + """
+SELECT 'movies' AS collection, (SELECT COUNT(*) FROM movies)::BIGINT AS n_documents
+UNION ALL
+SELECT 'ratings', (SELECT COUNT(*) FROM ratings)::BIGINT"""
+
+ANALYTICS_REPORT = _with(_RATINGS, _MOVIES, _JOINED) + f"""
+SELECT 'totals' AS section, 1 AS position, 'Number of ratings processed: ' || (SELECT COUNT(*) FROM ratings) AS line
+UNION ALL
+SELECT 'totals', 2, 'Number of movies processed: ' || (SELECT COUNT(*) FROM movies)
+UNION ALL
+SELECT 'rating_distribution', (ROW_NUMBER() OVER (ORDER BY rating DESC))::INTEGER,
+       rating || ' stars  -->  ' || COUNT(*)
+FROM ratings GROUP BY rating
+UNION ALL
+SELECT 'best_rated_years', (ROW_NUMBER() OVER (ORDER BY avg_rating DESC, release_year))::INTEGER,
+       release_year || ' (year)  -->  ' || CAST(avg_rating AS VARCHAR) || ' Stars'
+FROM (SELECT release_year, {_mean('SUM(rating)', 'COUNT(*)')} AS avg_rating FROM joined GROUP BY release_year)"""
+
+# Stored rating documents, read with DuckDB's JSON functions.
+_STORED_RATINGS = """
+stored_ratings AS (
+    SELECT json_extract_string(value, '$."_id"."$oid"') AS _id,
+           CAST(json_extract(value, '$.user_id') AS INTEGER) AS user_id,
+           CAST(json_extract(value, '$.movie_id') AS INTEGER) AS movie_id,
+           CAST(json_extract(value, '$.rating') AS INTEGER) AS rating,
+           CASE json_type(value, '$.timestamp')
+                WHEN 'OBJECT' THEN CAST(json_extract_string(value, '$.timestamp."$numberLong"') AS BIGINT)
+                WHEN 'BIGINT' THEN CAST(json_extract(value, '$.timestamp') AS BIGINT)
+                WHEN 'UBIGINT' THEN CAST(json_extract(value, '$.timestamp') AS BIGINT)
+                ELSE 0 END AS "timestamp"
+    FROM rating_docs
+)"""
+
+_STORED_DATE = """CASE json_type(value, '$.{k}') WHEN 'OBJECT' THEN
+    DATE '1970-01-01' + CAST(floor(CAST(json_extract_string(value, '$.{k}."$date"."$numberLong"') AS BIGINT) / 86400000) AS INTEGER)
+    END"""
+
+_STORED_MOVIES = f"""
+stored_movies AS (
+    SELECT json_extract_string(value, '$."_id"."$oid"') AS _id,
+           CAST(json_extract(value, '$.movie_id') AS INTEGER) AS movie_id,
+           json_extract_string(value, '$.title') AS title,
+           {_STORED_DATE.format(k="release")} AS release,
+           {_STORED_DATE.format(k="video_release")} AS video_release,
+           json_extract_string(value, '$.imdb_url') AS imdb_url,
+           CASE json_type(value, '$.genres') WHEN 'ARRAY' THEN CAST(json_extract(value, '$.genres') AS VARCHAR[]) END AS genres
+    FROM movie_docs
+)"""
+
+RATINGS_FROM_DOCUMENTS = _with(_STORED_RATINGS) + 'SELECT _id, user_id, movie_id, rating, "timestamp" FROM stored_ratings'
+
+MOVIES_FROM_DOCUMENTS = _with(_STORED_MOVIES) + (
+    "SELECT _id, movie_id, title, release, video_release, imdb_url, genres FROM stored_movies"
+)
+
+DEDUPE_RATING_DOCUMENTS = _with(_STORED_RATINGS) + """
+SELECT arg_min(_id, lower(_id)) AS _id, user_id, movie_id, rating, "timestamp"
+FROM stored_ratings GROUP BY user_id, movie_id, rating, "timestamp\""""
+
+DEDUPE_MOVIE_DOCUMENTS = _with(_STORED_MOVIES) + """
+SELECT arg_min(_id, lower(_id)) AS _id, movie_id, title, release, video_release, imdb_url, genres
+FROM stored_movies GROUP BY ALL"""
+
+_RESPELLED = ("[CASE g WHEN 'Children' THEN 'Children''s' WHEN 'Thrille' THEN 'Thriller' ELSE g END "
+              "FOR g IN genres]")
+
+MIGRATE_MOVIE_DOCUMENTS = _with(_STORED_MOVIES) + f"""
+SELECT _id, movie_id, title, release, video_release, imdb_url, {_RESPELLED} AS genres FROM stored_movies"""
+
+CATALOG_STORE_DIFF = _with(_MOVIES, _STORED_MOVIES) + f"""
+, catalog_versions AS (SELECT DISTINCT movie_id, title, release, imdb_url, genres FROM movies)
+, store_versions AS (SELECT DISTINCT movie_id, title, release, imdb_url, {_RESPELLED} AS genres FROM stored_movies)
+, differing AS (
+    SELECT movie_id FROM (SELECT * FROM catalog_versions EXCEPT SELECT * FROM store_versions)
+    UNION
+    SELECT movie_id FROM (SELECT * FROM store_versions EXCEPT SELECT * FROM catalog_versions)
+)
+SELECT movie_id,
+       CASE WHEN movie_id NOT IN (SELECT movie_id FROM store_versions) THEN 'new'
+            WHEN movie_id NOT IN (SELECT movie_id FROM catalog_versions) THEN 'missing'
+            ELSE 'changed' END AS status
+FROM differing"""
+
+RATING_STORE_DIFF = _with(_RATINGS, _STORED_RATINGS) + """
+, feed AS (SELECT DISTINCT user_id, movie_id, rating, "timestamp" FROM ratings)
+, store AS (SELECT DISTINCT user_id, movie_id, rating, "timestamp" FROM stored_ratings)
+SELECT *, 'only_feed' AS status FROM (SELECT * FROM feed EXCEPT SELECT * FROM store)
+UNION ALL
+SELECT *, 'only_store' FROM (SELECT * FROM store EXCEPT SELECT * FROM feed)"""
+
+IMPORT_COLLECTIONS = """
+SELECT 'movies' AS collection, (SELECT COUNT(*) FROM movie_docs)::BIGINT AS n_documents
+UNION ALL
+SELECT 'ratings', (SELECT COUNT(*) FROM rating_docs)::BIGINT"""
+
+
 # Job name to its SQL equivalent.
 BY_JOB = {
     "ingest_ratings": INGEST_RATINGS,
@@ -336,4 +482,22 @@ BY_JOB = {
     "parse_release_dates": PARSE_RELEASE_DATES,
     "ingest_users": INGEST_USERS,
     "ingest_genres": INGEST_GENRES,
+    "movies_to_documents": MOVIES_TO_DOCUMENTS,
+    "movies_to_documents_compat": MOVIES_TO_DOCUMENTS_COMPAT,
+    "ingest_movies_compat": INGEST_MOVIES_COMPAT,
+    "ratings_to_documents": RATINGS_TO_DOCUMENTS,
+    "rejected_movies": REJECTED_MOVIES,
+    "decode_genres": DECODE_GENRES,
+    "load_ratings": LOAD_RATINGS,
+    "load_movies": LOAD_MOVIES,
+    "export_collections": EXPORT_COLLECTIONS,
+    "analytics_report": ANALYTICS_REPORT,
+    "ratings_from_documents": RATINGS_FROM_DOCUMENTS,
+    "movies_from_documents": MOVIES_FROM_DOCUMENTS,
+    "dedupe_rating_documents": DEDUPE_RATING_DOCUMENTS,
+    "dedupe_movie_documents": DEDUPE_MOVIE_DOCUMENTS,
+    "migrate_movie_documents": MIGRATE_MOVIE_DOCUMENTS,
+    "catalog_store_diff": CATALOG_STORE_DIFF,
+    "rating_store_diff": RATING_STORE_DIFF,
+    "import_collections": IMPORT_COLLECTIONS,
 }
