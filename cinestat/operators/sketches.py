@@ -42,11 +42,12 @@ def heavy_hitter_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     """Movie ids holding at least ``share`` of all ratings, with their rating counts.
 
     Per-movie counts are combined map-side, so one pass over the ratings
-    and one shuffle of per-task partial counts give every count exactly;
-    the total is a scalar subquery, a second scan-only aggregate.
+    and one shuffle of per-task partial counts give every count exactly.
+    The total is the sum of those counts, a scalar subquery over the same
+    aggregate, so Spark reuses its shuffle instead of scanning again.
     """
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings_estimate"))
-    total = ratings.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n_ratings_estimate")).scalar()
     return counts.where(F.col("n_ratings_estimate") >= F.lit(share) * total)
 
 
