@@ -176,6 +176,21 @@ def avg_rating_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def avg_rating_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating per age band of the rating users (profiles joined on user id)."""
+    return Q.avg_rating_by_age_group(_ratings(spark, source_dir), _users(spark, source_dir))
+
+
+def catalog_quality_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalog file: lines read, accepted and rejected."""
+    return Q.catalog_quality_by_file(read_table(spark, source_dir, "movie_lines"))
+
+
+def rejected_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile lines the user ingest drops, with their warning message."""
+    return I.rejected_users(read_table(spark, source_dir, "user_lines"))
+
+
 def users_without_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.users_without_profile(_ratings(spark, source_dir), _users(spark, source_dir))
 

@@ -176,6 +176,24 @@ def parse_release_dates(lines: DataFrame) -> DataFrame:
     ).withColumn("release_year", F.year("release"))
 
 
+USER_REJECT_PREFIX = "corrupted user record: "
+
+
+def _user_fields(lines: DataFrame) -> tuple[DataFrame, Column]:
+    staged = lines.select("value", literal_split(F.col("value"), "|").alias("_f"))
+    ok = F.coalesce((F.size("_f") >= 5) & strict_int(F.get(F.col("_f"), 0)).isNotNull(), F.lit(False))
+    return staged, ok
+
+
+def rejected_users(lines: DataFrame) -> DataFrame:
+    """Every profile line the user ingest drops (blank, short or without an integer id)."""
+    staged, ok = _user_fields(lines)
+    return staged.where(~ok).select(
+        F.col("value").alias("raw_line"),
+        reject_message(F.col("value"), "|", USER_REJECT_PREFIX).alias("message"),
+    )
+
+
 def ingest_users(lines: DataFrame) -> DataFrame:
     """Accepted user profiles; zip codes stay text, a bad age becomes NULL."""
     fields = literal_split(F.col("value"), "|")

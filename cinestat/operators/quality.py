@@ -191,3 +191,45 @@ def latest_catalog_lines(parsed_movies: DataFrame) -> DataFrame:
         .agg(last.alias("_last"))
         .select("movie_id", *[F.col("_last." + c).alias(c) for c in MOVIE_COLUMNS[1:]])
     )
+
+
+def catalog_quality_by_file(movie_lines: DataFrame) -> DataFrame:
+    """Per catalog file: lines read, accepted and rejected, to spot bad deliveries."""
+    from cinestat.operators.ingest import parse_movies
+
+    parsed = parse_movies(movie_lines, keep=["file_name"])
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("_ok")).alias("n_accepted"),
+        F.count_if(~F.col("_ok")).alias("n_rejected"),
+    )
+
+
+# Age bands of the user profiles, as (label, lowest age, highest age); an
+# empty, zero or negative age falls in "unknown".
+AGE_BANDS = [
+    ("under 18", 1, 17), ("18-24", 18, 24), ("25-34", 25, 34), ("35-44", 35, 44),
+    ("45-49", 45, 49), ("50-55", 50, 55), ("56+", 56, 2_147_483_647),
+]
+
+
+def age_band(age: Column) -> Column:
+    band = F.lit("unknown")
+    for label, low, high in reversed(AGE_BANDS):
+        band = F.when(age.between(low, high), F.lit(label)).otherwise(band)
+    return band
+
+
+def avg_rating_by_age_group(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Mean rating and rating count per age band of the rating user (bag join on user id)."""
+    per_user = ratings.groupBy("user_id").agg(
+        F.sum("rating").cast("bigint").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")
+    )
+    profiles = users.select("user_id", age_band(F.col("age")).alias("age_group"))
+    return (
+        profiles.join(per_user, "user_id")
+        .groupBy("age_group")
+        .agg(F.sum("n_ratings").cast("bigint").alias("n_ratings"),
+             F.sum("rating_sum").cast("bigint").alias("rating_sum"))
+        .select("age_group", "n_ratings", rounded_mean("rating_sum", "n_ratings").alias("avg_rating"))
+    )

@@ -436,6 +436,26 @@ UNION ALL
 SELECT 'ratings', (SELECT COUNT(*) FROM rating_docs)::BIGINT"""
 
 
+AVG_RATING_BY_AGE_GROUP = _with(_RATINGS, _USERS) + f"""
+SELECT CASE WHEN u.age BETWEEN 1 AND 17 THEN 'under 18' WHEN u.age BETWEEN 18 AND 24 THEN '18-24'
+            WHEN u.age BETWEEN 25 AND 34 THEN '25-34' WHEN u.age BETWEEN 35 AND 44 THEN '35-44'
+            WHEN u.age BETWEEN 45 AND 49 THEN '45-49' WHEN u.age BETWEEN 50 AND 55 THEN '50-55'
+            WHEN u.age >= 56 THEN '56+' ELSE 'unknown' END AS age_group,
+       COUNT(*)::BIGINT AS n_ratings, {_mean('SUM(r.rating)', 'COUNT(*)')} AS avg_rating
+FROM ratings r JOIN users u ON r.user_id = u.user_id GROUP BY 1"""
+
+CATALOG_QUALITY_BY_FILE = _with(_MOVIES) + """
+SELECT l.file_name, COUNT(*)::BIGINT AS n_lines, COUNT(m.line_no)::BIGINT AS n_accepted,
+       (COUNT(*) - COUNT(m.line_no))::BIGINT AS n_rejected
+FROM movie_lines l LEFT JOIN movies m ON l.file_name = m.file_name AND l.line_no = m.line_no
+GROUP BY l.file_name"""
+
+REJECTED_USERS = r"""
+SELECT value AS raw_line, 'corrupted user record: ' || regexp_replace(value, '\|+$', '') AS message
+FROM (SELECT value, string_split(value, '|') AS f FROM user_lines)
+WHERE NOT (len(f) >= 5 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL)"""
+
+
 # Job name to its SQL equivalent.
 BY_JOB = {
     "ingest_ratings": INGEST_RATINGS,
@@ -500,4 +520,7 @@ BY_JOB = {
     "catalog_store_diff": CATALOG_STORE_DIFF,
     "rating_store_diff": RATING_STORE_DIFF,
     "import_collections": IMPORT_COLLECTIONS,
+    "avg_rating_by_age_group": AVG_RATING_BY_AGE_GROUP,
+    "catalog_quality_by_file": CATALOG_QUALITY_BY_FILE,
+    "rejected_users": REJECTED_USERS,
 }
