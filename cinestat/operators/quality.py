@@ -118,16 +118,30 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """The current rating per (user, movie): latest timestamp, then greatest rating."""
+def merge_current_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of ratings into a current-ratings table by (user, movie).
+
+    Per pair the row with the greatest (timestamp, rating) wins, whichever
+    side it comes from. ``max`` is commutative and idempotent, so merging
+    batches in any order, or one batch twice, gives the same table; the
+    partial aggregate keeps one row per pair and task before the shuffle.
+    """
+    rows = batch.select(*RATING_COLUMNS)
+    if current is not None:
+        rows = current.select(*RATING_COLUMNS).unionByName(rows)
     return (
-        ratings.groupBy("user_id", "movie_id")
+        rows.groupBy("user_id", "movie_id")
         .agg(F.max(F.struct("timestamp", "rating")).alias("_last"))
         .select("user_id", "movie_id", F.col("_last.rating").alias("rating"),
                 F.col("_last.timestamp").alias("timestamp"))
     )
 
 
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """The current rating per (user, movie): latest timestamp, then greatest rating."""
+    return merge_current_ratings(None, ratings)
+
+
 def _arrival_seconds(file_time: Column) -> Column:
     """File arrival in epoch seconds, rounded down to a whole second."""
     return F.floor(F.unix_micros(file_time) / F.lit(1_000_000)).cast("bigint")

@@ -100,3 +100,13 @@ def test_report_lines(spark):
     assert got[("best_rated_years", 1)] == "1995 (year)  -->  4.0 Stars"
     assert got[("best_rated_years", 2)] == "1971 (year)  -->  3.5 Stars"
     assert got[("best_rated_years", 3)] == "1980 (year)  -->  3.62 Stars"
+
+
+def test_current_ratings_merge_is_order_free_and_idempotent(spark):
+    a = ratings(spark, [(1, 1, 3, 10), (1, 2, 4, 1)])
+    b = ratings(spark, [(1, 1, 5, 10), (1, 1, 1, 5), (2, 1, 4, 1)])
+    ab = Q.merge_current_ratings(Q.merge_current_ratings(None, a), b)
+    ba = Q.merge_current_ratings(Q.merge_current_ratings(None, b), a)
+    again = Q.merge_current_ratings(ab, b)
+    rows = lambda df: sorted(tuple(x) for x in df.collect())
+    assert rows(ab) == rows(ba) == rows(again) == [(1, 1, 5, 10), (1, 2, 4, 1), (2, 1, 4, 1)]
