@@ -196,7 +196,8 @@ def most_rated_movies(movies: DataFrame, ratings: DataFrame, k: int = 20) -> Dat
     )
 
 
-def top_movies_per_release_year(movies: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
+def top_movies_per_release_year(movies: DataFrame, ratings: DataFrame, k: int = 3,
+                                buckets: int = 64) -> DataFrame:
     """Per release year, the ``k`` movie ids with the most joined ratings.
 
     Counts are taken per movie id before the join; a movie id on two catalog
@@ -210,9 +211,21 @@ def top_movies_per_release_year(movies: DataFrame, ratings: DataFrame, k: int =
         .groupBy("release_year", "movie_id")
         .agg(F.sum("n").cast("bigint").alias("n_ratings"))
     )
-    w = Window.partitionBy("release_year").orderBy(F.desc("n_ratings"), F.asc("movie_id"))
+    order = (F.desc("n_ratings"), F.asc("movie_id"))
+    # Ranking runs in two steps so that no year's movies sort in one task:
+    # first within (year, hash bucket of the movie), then per year over at
+    # most k * buckets candidates. Each year's top k is among the bucket
+    # winners, so the result is exact.
+    bucket = F.pmod(F.xxhash64("movie_id"), F.lit(buckets))
+    by_bucket = Window.partitionBy("release_year", "_bucket").orderBy(*order)
+    candidates = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_rank", F.row_number().over(by_bucket))
+        .where(F.col("_rank") <= k)
+    )
+    by_year = Window.partitionBy("release_year").orderBy(*order)
     return (
-        counts.withColumn("position", F.row_number().over(w))
+        candidates.withColumn("position", F.row_number().over(by_year))
         .where(F.col("position") <= k)
         .select("release_year", "position", "movie_id", "n_ratings")
     )
