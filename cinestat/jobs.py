@@ -318,9 +318,12 @@ def dedupe_rating_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def migrate_movie_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored movies in catalog genre spelling, written to a new table and read back."""
-    path = L.land(spark, D.migrate_movie_documents(_stored_movies(spark, source_dir)), "migrated-movies")
-    return spark.read.parquet(path)
+    """Stored movies in catalog genre spelling, written as documents to a new target and read back.
+
+    The target is the ``movies_migrated`` collection of the session
+    configuration; reading it back goes through the strict document read.
+    """
+    return L.migrate_movie_collection(spark, read_table(spark, source_dir, "movie_docs"))
 
 
 def catalog_store_diff(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -146,3 +146,17 @@ def round_trip_documents(spark: SparkSession, documents: DataFrame) -> DataFrame
     target = fresh_dir(spark, "documents")
     write_documents(documents, target)
     return read_documents(spark, target).select(F.col("value").alias("document"))
+
+
+def migrate_movie_collection(spark: SparkSession, movie_docs: DataFrame) -> DataFrame:
+    """Validate stored movie documents, respell old genre labels, write them to a new target.
+
+    Every document is read strictly (one malformed document fails the
+    job), rewritten with its ``_id`` to the ``movies_migrated`` collection,
+    and that collection is read back the same strict way.
+    """
+    target, fmt, options = export_target(spark, "movies_migrated")
+    migrated = D.migrate_movie_documents(D.movies_from_documents(movie_docs))
+    write_documents(D.stored_movies_to_documents(migrated), target, fmt, options)
+    stored = read_documents(spark, target, fmt, options)
+    return D.movies_from_documents(stored)
