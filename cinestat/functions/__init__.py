@@ -14,7 +14,7 @@ from cinestat.functions.parsing import (
     is_strict_integer,
 )
 from cinestat.functions.numbers import rounded_mean, epoch_day_millis
-from cinestat.functions.genres import CATALOG_GENRES, COMPAT_GENRES, flag_labels
+from cinestat.functions.genres import CATALOG_GENRES, COMPAT_GENRES, N_GENRES
 
 __all__ = [
     "day_month_year_date",
@@ -27,5 +27,5 @@ __all__ = [
     "epoch_day_millis",
     "CATALOG_GENRES",
     "COMPAT_GENRES",
-    "flag_labels",
+    "N_GENRES",
 ]

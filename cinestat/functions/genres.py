@@ -1,4 +1,4 @@
-"""Genre labels and the flag decoder.
+"""Genre labels in flag order.
 
 A movie line carries nineteen indicator flags; flag ``i`` set to exactly 1
 means the movie has genre ``i``.
@@ -6,9 +6,6 @@ means the movie has genre ``i``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 N_GENRES = 19
 
 # The nineteen genre labels in flag order, spelled as in the catalog's genre list.
@@ -25,16 +22,3 @@ COMPAT_GENRES = [
     "Documentary", "Drama", "Fantasy", "Film-Noir", "Horror", "Musical", "Mystery",
     "Romance", "Sci-Fi", "Thrille", "War", "Western",
 ]
-
-
-def flag_labels(flags: Column, labels: Column) -> Column:
-    """Labels whose flag equals 1, in flag order; an empty array when none is set."""
-    picked = F.transform(
-        F.sequence(F.lit(0), F.lit(N_GENRES - 1)),
-        lambda i: F.when(F.get(flags, i) == 1, F.get(labels, i)),
-    )
-    return F.filter(picked, lambda g: g.isNotNull())
-
-
-def label_array(labels: list[str]) -> Column:
-    return F.array(*[F.lit(x) for x in labels])

@@ -16,8 +16,6 @@ from cinestat.functions.genres import (
     CATALOG_GENRES,
     COMPAT_GENRES,
     N_GENRES,
-    flag_labels,
-    label_array,
 )
 from cinestat.functions.parsing import (
     day_month_year_date,
@@ -95,62 +93,62 @@ def rejected_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _movie_flags(fields: Column) -> Column:
-    return F.transform(F.slice(fields, 6, N_GENRES), lambda x: x.try_cast("int"))
+def _movie_fields(value: Column, compat: bool, labels: Column | None) -> tuple[Column, dict[str, Column]]:
+    """The acceptance test of a movie line and its typed columns.
+
+    The nineteen flags are cast one by one and the labels of flags equal
+    to 1 are concatenated in flag order, so everything stays inside
+    generated code; the line's regular expression runs once, first, and
+    rejects most bad lines before any cast.
+    """
+    fields = literal_split(value, "|")
+    movie_id = F.get(fields, 0).try_cast("int")
+    release = day_month_year_date(F.get(fields, 2))
+    flags = [F.get(fields, 5 + i).try_cast("int") for i in range(N_GENRES)]
+    ok = value.rlike(MOVIE_LINE_PATTERN) & movie_id.isNotNull() & release.isNotNull()
+    for flag in flags:
+        ok = ok & flag.isNotNull()
+    if labels is None:
+        names = COMPAT_GENRES if compat else CATALOG_GENRES
+        label_at = [F.lit(n) for n in names]
+    else:
+        label_at = [F.get(labels, i) for i in range(N_GENRES)]
+    no_label = F.array().cast("array<string>")
+    genres = F.concat(*[F.when(flag == 1, F.array(label)).otherwise(no_label) for flag, label in zip(flags, label_at)])
+    columns = {
+        "movie_id": movie_id,
+        "title": F.get(fields, 1),
+        "release": release,
+        "video_release": release if compat else day_month_year_date(F.get(fields, 3)),
+        "imdb_url": F.get(fields, 4),
+        "genres": genres,
+    }
+    return F.coalesce(ok, F.lit(False)), columns
 
 
 def parse_movies(
     lines: DataFrame, compat: bool = False, labels: Column | None = None,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Typed movie columns plus ``_ok``.
+    """Typed movie columns plus ``_ok``; the typed columns mean something only where ``_ok``.
 
     ``compat`` reproduces the original exporter: the video date copies the
     release date and two genre labels use its spelling. ``labels`` overrides
     the label array (an array column of nineteen names in flag order).
     """
-    fields = literal_split(F.col("value"), "|")
-    shaped = F.col("value").rlike(MOVIE_LINE_PATTERN)
-    flags = _movie_flags(fields)
-    release = day_month_year_date(F.get(fields, 2))
-    if labels is None:
-        labels = label_array(COMPAT_GENRES if compat else CATALOG_GENRES)
-    carry = ["_labels"] if "_labels" in lines.columns else []
-    staged = lines.select(
+    ok, columns = _movie_fields(F.col("value"), compat, labels)
+    return lines.select(
         *(keep or []),
-        *carry,
         F.col("value"),
-        F.when(shaped, F.struct(
-            strict_int(F.get(fields, 0)).alias("movie_id"),
-            F.get(fields, 1).alias("title"),
-            release.alias("release"),
-            F.get(fields, 3).alias("raw_video"),
-            F.get(fields, 4).alias("imdb_url"),
-            flags.alias("flags"),
-        )).alias("_p"),
-    )
-    flags_ok = F.forall(F.col("_p.flags"), lambda f: f.isNotNull())
-    ok = F.coalesce(
-        F.col("_p.movie_id").isNotNull() & F.col("_p.release").isNotNull() & flags_ok,
-        F.lit(False),
-    )
-    video = F.col("_p.release") if compat else day_month_year_date(F.col("_p.raw_video"))
-    return staged.select(
-        *(keep or []),
-        "value",
-        F.col("_p.movie_id").alias("movie_id"),
-        F.col("_p.title").alias("title"),
-        F.col("_p.release").alias("release"),
-        video.alias("video_release"),
-        F.col("_p.imdb_url").alias("imdb_url"),
-        flag_labels(F.col("_p.flags"), labels).alias("genres"),
+        *[c.alias(name) for name, c in columns.items()],
         ok.alias("_ok"),
     )
 
 
 def ingest_movies(lines: DataFrame, compat: bool = False, labels: Column | None = None) -> DataFrame:
     """Accepted movies with decoded genre lists; repeated ids all stay."""
-    return parse_movies(lines, compat, labels).where("_ok").select(*MOVIE_COLUMNS)
+    ok, columns = _movie_fields(F.col("value"), compat, labels)
+    return lines.where(ok).select(*[columns[c].alias(c) for c in MOVIE_COLUMNS])
 
 
 def rejected_movies(lines: DataFrame) -> DataFrame:
