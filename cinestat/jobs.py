@@ -367,3 +367,12 @@ def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     from cinestat.operators import model as M
 
     return M.held_out_predictions(_ratings(spark, source_dir))
+
+
+# --- recommendations ------------------------------------------------------------
+
+def recommend_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten unseen movies per rating user, ranked by the ratings of users of the same taste."""
+    from cinestat.operators import recommend as RM
+
+    return RM.recommend_movies(_movies(spark, source_dir), _ratings(spark, source_dir))
