@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.operators.model import training_pairs
+from cinestat.session import checkpoint_dir
 
 # Ranking used by users whose rated movies carry no genre: every user's ratings.
 ALL_USERS = "*"
@@ -121,11 +122,16 @@ def recommend_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
     nearly all of it gets fewer than ``k``. Columns ``user_id, position,
     movie_id, title, score, taste_genre``; a movie id on several catalog
     lines shows its first title.
+
+    The current pairs, the groups and the rankings are each read several
+    times, so each is checkpointed once to the shared folder; later steps
+    read those files instead of parsing and merging the rating lines again.
     """
-    pairs = training_pairs(ratings).select("user_id", "movie_id", "rating")
+    checkpoint_dir(ratings.sparkSession)
+    pairs = training_pairs(ratings).select("user_id", "movie_id", "rating").checkpoint()
     catalog = movies.groupBy("movie_id").agg(F.min("title").alias("title"))
-    groups = taste_groups(pairs, movie_genres(movies))
-    ranking = group_rankings(pairs, groups, catalog.select("movie_id"), prior)
+    groups = taste_groups(pairs, movie_genres(movies)).checkpoint()
+    ranking = group_rankings(pairs, groups, catalog.select("movie_id"), prior).checkpoint()
     rated = (
         pairs.join(groups, "user_id")
         .join(ranking, ["taste_genre", "movie_id"])
