@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and where they land intermediate tables."""
+"""Where jobs keep checkpoints and the tables they write on the way."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed tables.
 
     This is the cluster's ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh temporary folder, which is then set as
-    the session's checkpoint folder; a cluster session must name one.
+    without that setting gets a fresh temporary folder for its checkpoints; a
+    cluster session must name one.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -21,18 +21,25 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="cinestat-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinestat-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder, not yet made, under the shared folder for one run of one job.
+
+    What is written there lasts as long as the session: Spark's process deletes
+    it when it ends. Tables that are to outlive the session need a folder of the
+    caller's own.
+    """
+    folder = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/data"
 
 
 def checkpoint_dir(spark: SparkSession) -> None:
