@@ -15,6 +15,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +30,29 @@ from cinestat.llm.common import read_documents
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NOT_WHITE = re.compile(f"[^{WHITE}]+")
 WORD_END = "</w>"
-#: Entries that a worker process remembers in each table; a full table is emptied.
-CACHE_ENTRIES = 400_000
+#: Entries of each table that a worker process fills before it forgets the oldest ones.
+CACHE_ENTRIES = 100_000
+
+
+class Recent(dict):
+    """Values of a function by argument, as long as they are in use.
+
+    A full table becomes the older generation. What is asked for again moves to
+    the new one, and the rest goes with the next change.
+    """
+
+    def __init__(self, compute: Callable, entries: int | None = None):
+        self.compute, self.older, self.entries = compute, {}, entries or CACHE_ENTRIES
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.entries:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 def byte_symbols() -> list[str]:
@@ -54,7 +76,7 @@ class TokenAutomaton:
         # Per token: the gadget that made it, -1 for single bytes, and its two parts.
         self.made, self.left, self.right = [-1] * size, [-1] * size, [-1] * size
         self.gadget: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs = Recent(self.follows)
         # A token whose parts an earlier merge always tears apart is never emitted.
         self.emitted = [True] * size
         for order, (first, second) in enumerate(merges):
@@ -77,13 +99,8 @@ class TokenAutomaton:
                 return True
         return False
 
-    def follows(self, a: int, b: int) -> bool:
-        known = self.arcs.get((a, b))
-        if known is None:
-            if len(self.arcs) >= CACHE_ENTRIES:
-                self.arcs.clear()
-            known = self.arcs[a, b] = self.unwind(a, b, len(self.gadget))
-        return known
+    def follows(self, pair: tuple[int, int]) -> bool:
+        return self.unwind(*pair, len(self.gadget))
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a word given in byte symbols.
@@ -98,7 +115,7 @@ class TokenAutomaton:
                 token = find(word[at:to] if to < end else word[at:] + WORD_END)
                 if token is None or to in dead or not self.emitted[token]:
                     continue
-                if not tokens or self.follows(tokens[-1], token):
+                if not tokens or self.arcs[tokens[-1], token]:
                     tokens.append(token)
                     starts.append(at)
                     at, furthest = to, end
@@ -122,36 +139,25 @@ class TextEncoder:
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", WHITE))
         self.symbols = byte_symbols()
         self.id_bytes = [i.to_bytes(4, "little") for i in range(len(self.automaton.made))]
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = Recent(self.word), Recent(self.piece)
 
     def word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= CACHE_ENTRIES:
-                self.words.clear()
-            symbols = "".join([self.symbols[b] for b in word.encode()])
-            ids = self.words[word] = b"".join([self.id_bytes[t] for t in self.automaton.encode(symbols)])
-        return ids
+        symbols = "".join([self.symbols[b] for b in word.encode()])
+        return b"".join([self.id_bytes[t] for t in self.automaton.encode(symbols)])
 
     def piece(self, piece: str) -> bytes:
         """The ids of a stretch without white space."""
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) >= CACHE_ENTRIES:
-                self.pieces.clear()
-            # Characters are lower-cased one by one, so a capital sigma has no final form.
-            plain = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            ids = self.pieces[piece] = b"".join(map(self.word, self.word_pattern.findall(plain.lower())))
-        return ids
+        # Characters are lower-cased one by one, so a capital sigma has no final form.
+        plain = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")
+        return b"".join(map(self.words.__getitem__, self.word_pattern.findall(plain.lower())))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if "<|" not in text:
-            return b"".join(map(self.piece, NOT_WHITE.findall(text)))
+            return b"".join(map(self.pieces.__getitem__, NOT_WHITE.findall(text)))
         parts = self.special_pattern.split(text)
         return b"".join(
-            int.to_bytes(self.special[x], 4, "little") if i % 2 else b"".join(map(self.piece, NOT_WHITE.findall(x)))
+            int.to_bytes(self.special[x], 4, "little") if i % 2 else b"".join(map(self.pieces.__getitem__, NOT_WHITE.findall(x)))
             for i, x in enumerate(parts)
         )
 

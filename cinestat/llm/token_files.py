@@ -15,32 +15,35 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from cinestat.llm.bpe import WHITE, tokenizer_file
+from cinestat.llm.bpe import WHITE, Recent, tokenizer_file
 from cinestat.llm.common import document_key, read_documents
 from cinestat.llm.elias_fano import EliasFano
 from cinestat.session import fresh_dir
 
+#: How byte-level tokenizers split text before they merge.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|[\s]+"
+#: Words whose ids a worker process remembers; see ``Recent``.
+WORD_ENTRIES = 300_000
 #: A segment ends with the document that brings it to so many ids.
 SEGMENT_IDS = 1 << 20
-#: Pieces that a worker process remembers; a full table is emptied.
-CACHE_ENTRIES = 500_000
 SEGMENT_COLUMNS = ["part", "segment", "id_bytes", "n_tokens", "doc_ids", "boundaries", "ids"]
 SEGMENT = "part int, segment int, id_bytes int, n_tokens long, doc_ids array<long>, boundaries binary, ids binary"
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct piece once.
+    """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Such tokenizers split a text before each word's own space and never join
-    tokens across that. So a text's ids are those of its pieces end to end, and
-    the library only sees pieces it hasn't seen before. Texts that may hold a
-    special token go to the library whole.
+    Such tokenizers never join tokens across the words and runs of white space
+    that they first split a text into. So a text's ids are those of its words end
+    to end, and the library only sees words it hasn't seen lately. Texts that
+    hold a special token go to the library whole.
     """
 
     def __init__(self, definition: str):
@@ -50,7 +53,8 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.pattern = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-        self.known: dict[str, bytes] = {}
+        self.word_pattern = regex.compile(WORD_SPLIT.replace(r"\s", WHITE))
+        self.pieces, self.words = Recent(self.encode_piece), Recent(self.encode_word, WORD_ENTRIES)
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
@@ -58,14 +62,13 @@ class PieceEncoder:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        pieces = self.pattern.findall(text)
-        new = [p for p in set(pieces) if p not in self.known]
-        if len(self.known) + len(new) > CACHE_ENTRIES:
-            self.known.clear()
-            new = list(set(pieces))
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = self.pack(code.ids)
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.word_pattern.findall(piece)))
+
+    def encode_word(self, word: str) -> bytes:
+        return self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
 
 @lru_cache(maxsize=2)
