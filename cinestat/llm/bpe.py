@@ -178,6 +178,10 @@ def arc_labels(definition: str) -> list[str]:
     return labels
 
 
+def labels_of(ids: bytes, labels: list[str]) -> str:
+    return " ".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The text of a tokenizer's JSON file; the folder defaults to ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -206,20 +210,29 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        label = arc_labels(shared.value).__getitem__
-        return pd.Series([" ".join(map(label, np.frombuffer(x, "<u4").tolist())) for x in ids])
+        return pd.Series([labels_of(x, arc_labels(shared.value)) for x in ids])
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_tokens``, and SHA-256 of the ids and of the decoded text."""
-    coded = decode_ids(encode_texts(docs, definition), definition)
-    return coded.select(
+    """Per row of ``docs``: ``doc_id``, ``n_tokens``, and SHA-256 of the ids and of the decoded text.
+
+    Both ways run in one pass, as Spark would otherwise encode each text twice.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        encode, label = text_encoder(shared.value).encode, arc_labels(shared.value)
+        ids = [encode(text or "") for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [labels_of(x, label) for x in ids]})
+
+    return docs.select("doc_id", round_trip("text").alias("coded")).select(
         "doc_id",
-        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("coded.ids") / 4).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
