@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cinestat.llm.common import document_key, read_documents
+from cinestat.session import checkpoint_dir
 
 #: A line's occurrences are spread over so many groups by document, so that a very common line isn't one task's work.
 SLICES = 64
@@ -38,13 +39,15 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     that stay whole. A line goes if its key has ``min_chars`` characters, at least
     ``min_docs`` ids hold it, and this document's id isn't the largest of them.
     """
+    checkpoint_dir(docs.sparkSession)
     placed = docs.select("doc_id", *document_key(docs), F.posexplode(text_lines(docs["text"])).alias("at", "line"))
     keyed = placed.withColumn("line", line_key(F.col("line"))).filter(F.length("line") >= min_chars)
+    # Read three times: to find the ranges, to fill them and to mark the lines that go.
     hashed = keyed.select(
         "doc_id", "key_a", "key_b", "at",
         F.xxhash64("line").alias("line_a"), F.hash("line").alias("line_b"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice"),
-    )
+    ).checkpoint()
     runs = hashed.repartitionByRange("line_a", "slice")
     by_document = Window.partitionBy("line_a", "slice", "line_b").orderBy(F.desc("doc_id"), "key_a", "key_b", "at")
     first = F.row_number().over(by_document) == 1
