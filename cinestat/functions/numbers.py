@@ -20,8 +20,3 @@ def rounded_mean(total: Column | str, count: Column | str) -> Column:
 def epoch_day_millis(day: Column) -> Column:
     """UTC midnight of a DATE in epoch milliseconds, independent of the session zone."""
     return F.unix_date(day).cast("bigint") * F.lit(86_400_000).cast("bigint")
-
-
-def date_from_epoch_millis(millis: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))

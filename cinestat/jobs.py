@@ -56,11 +56,13 @@ def ingest_movies_compat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.rejected_ratings(read_table(spark, source_dir, "rating_lines"))
+    """Rating lines that the ingest drops, written to a quarantine table and read from it."""
+    return L.land_and_read(spark, I.rejected_ratings(read_table(spark, source_dir, "rating_lines")), "rejected-ratings")
 
 
 def rejected_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.rejected_movies(read_table(spark, source_dir, "movie_lines"))
+    """Catalog lines that the ingest drops, written to a quarantine table and read from it."""
+    return L.land_and_read(spark, I.rejected_movies(read_table(spark, source_dir, "movie_lines")), "rejected-movies")
 
 
 def decode_genres(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,6 +245,11 @@ def out_of_range_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.out_of_range_ratings(read_table(spark, source_dir, "rating_lines"))
 
 
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users of each starting month still rate in every later month."""
+    return A.user_retention(_ratings(spark, source_dir))
+
+
 def genre_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.genre_pair_counts(_movies(spark, source_dir))
 
@@ -254,8 +261,7 @@ def upsert_movie_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct rating events, landed as a table and read back."""
-    path = L.land(spark, A.dedupe_ratings(_ratings(spark, source_dir)), "deduped-ratings")
-    return spark.read.parquet(path)
+    return L.land_and_read(spark, A.dedupe_ratings(_ratings(spark, source_dir)), "deduped-ratings")
 
 
 # --- landing jobs and the report ---------------------------------------------

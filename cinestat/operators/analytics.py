@@ -249,6 +249,24 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """Users by the UTC month they began rating in and the months later they rated again.
+
+    Ratings are reduced to one row per user and month before anything else,
+    so a user with very many ratings is no burden.
+    """
+    in_range = ratings.where((F.col("timestamp") >= 0) & (F.col("timestamp") < F.lit(253402300800)))
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+    active = in_range.select("user_id", F.trunc(day, "month").alias("month")).distinct()
+    began = F.min("month").over(Window.partitionBy("user_id"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    return (
+        active.withColumn("cohort_month", began)
+        .groupBy("cohort_month", later.alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("n_users"))
+    )
+
+
 def genre_pair_counts(movies: DataFrame) -> DataFrame:
     """Movie lines per pair of labels carried together, lower flag position first.
 

@@ -24,8 +24,12 @@ PAIR = ["user_id", "movie_id"]
 
 
 def training_pairs(ratings: DataFrame) -> DataFrame:
-    """The current rating of each (user, movie) pair, star values 1 to 5 only."""
-    return current_ratings(ratings).where(F.col("rating").between(1, 5)).select(*PAIR, "rating")
+    """The latest rating of 1 to 5 stars of each (user, movie) pair that has one.
+
+    Other values are left out first, so a later feed error never hides an
+    earlier opinion.
+    """
+    return current_ratings(ratings.where(F.col("rating").between(1, 5))).select(*PAIR, "rating")
 
 
 def split_held_out(pairs: DataFrame, fraction: float = 0.1, seed: int = 17) -> tuple[DataFrame, DataFrame]:
@@ -102,8 +106,10 @@ def held_out_predictions(ratings: DataFrame, fraction: float = 0.1) -> DataFrame
     """Fit on all but a held-out share of pairs and predict that share.
 
     Columns ``user_id, movie_id, rating, prediction``: the held-out rating
-    next to the model's prediction, ready for an error measure.
+    next to the model's prediction, ready for an error measure. Fitting reads
+    the pairs many times, so they are checkpointed once to the shared folder.
     """
-    train, held = split_held_out(training_pairs(ratings), fraction)
+    checkpoint_dir(ratings.sparkSession)
+    train, held = split_held_out(training_pairs(ratings).checkpoint(), fraction)
     model, biases = fit_rating_model(train)
     return predict_ratings(model, biases, held).select(*PAIR, "rating", "prediction")

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestat.functions.numbers import rounded_mean
-from cinestat.operators.ingest import MOVIE_COLUMNS, RATING_COLUMNS, parse_ratings
+from cinestat.operators.ingest import RATING_COLUMNS, parse_ratings
 
 UNRATED_COLUMNS = ["movie_id", "n_lines"]
 
+# A rating shifted into 0 .. 2^32 - 1, so that it fits below a timestamp in one number.
+RATING_SHIFT, RATING_SPAN = 1 << 31, 1 << 32
+
 
 def _strip(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
@@ -52,7 +55,8 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     lines = movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    rated = ratings.select("movie_id")
+    # Distinct first: Spark cannot split the right side of an anti join when one movie has most ratings.
+    rated = ratings.select("movie_id").distinct()
     return lines.join(rated, "movie_id", "left_anti").select(*UNRATED_COLUMNS)
 
 
@@ -94,27 +98,39 @@ def duplicate_rating_lines(ratings: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_ratings(ratings: DataFrame) -> DataFrame:
-    """Each distinct rating event once; re-rates stay as their own events."""
-    return ratings.select(*RATING_COLUMNS).distinct()
+def latest_rating() -> Column:
+    """Aggregate for the rating with the greatest timestamp, then the greatest value.
+
+    Both are packed in one decimal that sorts as the pair does. Spark can
+    aggregate a decimal by hashing, whereas a struct would need sorted input.
+    """
+    span, shift = F.lit(RATING_SPAN).cast("decimal(10,0)"), F.lit(RATING_SHIFT).cast("decimal(10,0)")
+    return F.max(F.col("timestamp").cast("decimal(20,0)") * span + F.col("rating").cast("decimal(10,0)") + shift)
+
+
+def unpacked_rating(packed: str) -> tuple[Column, Column]:
+    """The rating and the timestamp that :func:`latest_rating` packed."""
+    span = F.lit(RATING_SPAN).cast("decimal(10,0)")
+    low = F.pmod(F.col(packed), span)
+    rating = (low.cast("bigint") - F.lit(RATING_SHIFT)).cast("int")
+    return rating, F.call_function("div", F.col(packed) - low, span)
 
 
 def rerated_pairs(ratings: DataFrame) -> DataFrame:
     """(user, movie) pairs rated with two or more values, with the latest value.
 
     The latest rating is the one with the greatest timestamp, the greatest
-    rating breaking ties; ``max`` of a (timestamp, rating) struct gives both
-    in one partial aggregate.
+    rating breaking ties.
     """
     return (
         ratings.groupBy("user_id", "movie_id")
         .agg(
             F.count(F.lit(1)).alias("n_ratings"),
             F.count_distinct("rating").alias("n_values"),
-            F.max(F.struct("timestamp", "rating")).alias("_last"),
+            latest_rating().alias("_last"),
         )
         .where(F.col("n_values") >= 2)
-        .select("user_id", "movie_id", "n_ratings", "n_values", F.col("_last.rating").alias("latest_rating"))
+        .select("user_id", "movie_id", "n_ratings", "n_values", unpacked_rating("_last")[0].alias("latest_rating"))
     )
 
 
@@ -129,12 +145,9 @@ def merge_current_ratings(current: DataFrame | None, batch: DataFrame) -> DataFr
     rows = batch.select(*RATING_COLUMNS)
     if current is not None:
         rows = current.select(*RATING_COLUMNS).unionByName(rows)
-    return (
-        rows.groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("timestamp", "rating")).alias("_last"))
-        .select("user_id", "movie_id", F.col("_last.rating").alias("rating"),
-                F.col("_last.timestamp").alias("timestamp"))
-    )
+    latest = rows.groupBy("user_id", "movie_id").agg(latest_rating().alias("_last"))
+    rating, timestamp = unpacked_rating("_last")
+    return latest.select("user_id", "movie_id", rating.alias("rating"), timestamp.alias("timestamp"))
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -197,16 +210,6 @@ def ingest_quality_by_file(lines: DataFrame, max_delay_seconds: int = 86_400) ->
     )
 
 
-def latest_catalog_lines(parsed_movies: DataFrame) -> DataFrame:
-    """One row per movie id: the accepted line that comes last by (file_name, line_no)."""
-    last = F.max(F.struct("file_name", "line_no", *[F.col(c) for c in MOVIE_COLUMNS[1:]]))
-    return (
-        parsed_movies.groupBy("movie_id")
-        .agg(last.alias("_last"))
-        .select("movie_id", *[F.col("_last." + c).alias(c) for c in MOVIE_COLUMNS[1:]])
-    )
-
-
 def catalog_quality_by_file(movie_lines: DataFrame) -> DataFrame:
     """Per catalog file: lines read, accepted and rejected, to spot bad deliveries."""
     from cinestat.operators.ingest import parse_movies

@@ -3,7 +3,7 @@
 Scoring every movie for every user is a user x movie product that grows
 with both tables. Instead, each user joins one taste group: the genre they
 rated most often. Each group ranks the catalog movies by the ratings its
-members gave, and a user's recommendations are the first ``k`` movies of
+members gave, then those it has not rated by all users' ratings. A user's recommendations are the first ``k`` movies of
 their group's ranking that they have not rated.
 
 Those first ``k`` unseen movies are found from the ranks of the movies the
@@ -16,8 +16,7 @@ needs at most ``k`` counts, and the work stays linear in the ratings plus
 Every shuffle is keyed by user, (group, movie) or (group, rank), and
 aggregates combine map-side, so a user or group holding a large share of
 the ratings is first reduced to one row per (user, movie) or
-(group, movie). A taste group's ranking sorts at most one row per catalog
-movie.
+(group, movie).
 """
 
 from __future__ import annotations
@@ -38,12 +37,12 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 
 
 def taste_groups(pairs: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each rating user's group: the genre they rated most, ties to the first name.
+    """Each rating user's group: the genre they gave most star ratings, ties to the first name.
 
-    A user none of whose rated movies has a genre goes to the group of all
-    users.
+    A user without a star rating of a movie with genres goes to the group of
+    all users.
     """
-    per_genre = pairs.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+    per_genre = pairs.where("rating IS NOT NULL").join(genres, "movie_id").groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n")
     )
     favourite = per_genre.groupBy("user_id").agg(
@@ -55,31 +54,46 @@ def taste_groups(pairs: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-def group_rankings(pairs: DataFrame, groups: DataFrame, catalog_ids: DataFrame,
-                   prior: float = 10.0) -> DataFrame:
-    """Per taste group, catalog movies ranked by their shrunk mean rating in the group.
+def group_scores(pairs: DataFrame, groups: DataFrame, catalog_ids: DataFrame, prior: float = 10.0) -> DataFrame:
+    """Per taste group, every rated catalog movie with its shrunk mean rating.
 
-    A movie's score in a group is its members' rating sum plus ``prior``
-    ratings at the overall mean, divided by their count plus ``prior``, so
-    a movie few members rated stays near the overall mean. The group of all
-    users scores from every rating. Ties rank by movie id.
+    A movie's score is its rating sum plus ``prior`` ratings at the overall
+    mean, divided by their count plus ``prior``, so a movie few users rated
+    stays near the overall mean. Movies that the group rated are its
+    ``own`` and score from its members' ratings; the others score from all
+    users' and follow them.
     """
     mean = pairs.agg(F.avg("rating")).scalar()
-    genre_groups = groups.where(F.col("taste_genre") != F.lit(ALL_USERS))
-    member = pairs.join(genre_groups, "user_id").select("taste_genre", "movie_id", "rating")
-    everyone = pairs.select(F.lit(ALL_USERS).alias("taste_genre"), "movie_id", "rating")
-    totals = (
-        member.unionByName(everyone)
-        .groupBy("taste_genre", "movie_id")
-        .agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
-        .join(catalog_ids, "movie_id")
+    starred = pairs.where("rating IS NOT NULL")
+    sums = [F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n")]
+    everyone = starred.groupBy("movie_id").agg(*sums).join(catalog_ids, "movie_id")
+    # One row per genre label and movie; the labels are a short fixed list.
+    labels = groups.agg(F.collect_set("taste_genre")).scalar()
+    offered = everyone.select(F.explode(labels).alias("taste_genre"), "movie_id", "total", "n")
+    members = starred.join(groups.where(F.col("taste_genre") != F.lit(ALL_USERS)), "user_id")
+    own = members.groupBy("taste_genre", "movie_id").agg(*sums).select(
+        "taste_genre", "movie_id", F.col("total").alias("own_total"), F.col("n").alias("own_n")
     )
-    score = (F.col("total") + F.lit(prior) * mean) / (F.col("n") + F.lit(prior))
-    order = Window.partitionBy("taste_genre").orderBy(F.desc("score"), F.asc("movie_id"))
-    return (
-        totals.withColumn("score", score)
-        .withColumn("rank", F.row_number().over(order))
-        .select("taste_genre", "rank", "movie_id", "score")
+    score = (F.coalesce("own_total", "total") + F.lit(prior) * mean) / (F.coalesce("own_n", "n") + F.lit(prior))
+    return offered.join(own, ["taste_genre", "movie_id"], "left").select(
+        "taste_genre", "movie_id", F.col("own_n").isNotNull().alias("own"), score.alias("score")
+    )
+
+
+def ranked(scores: DataFrame) -> DataFrame:
+    """Adds each movie's ``rank`` in its group: own movies first, best score first, ties by movie id.
+
+    Rows are dealt out by ranges of that order, and each range counts on from
+    those before it, so no task sorts a whole group.
+    """
+    order = [F.desc("own"), F.desc("score"), F.asc("movie_id")]
+    dealt = scores.repartitionByRange("taste_genre", *order).withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("taste_genre").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("taste_genre", "part").agg(F.count(F.lit(1)).alias("n"))
+    starts = sizes.select("taste_genre", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("taste_genre", "part").orderBy(*order))
+    return dealt.withColumn("within", within).join(starts, ["taste_genre", "part"]).select(
+        "taste_genre", (F.col("start") + F.col("within")).alias("rank"), "movie_id", "score"
     )
 
 
@@ -116,32 +130,32 @@ def recommend_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
                      prior: float = 10.0) -> DataFrame:
     """Up to ``k`` unseen catalog movies per rating user, best first.
 
-    Learns from the current rating of each (user, movie) pair with star
-    values 1 to 5. A user is recommended the best-scored movies of their
-    taste group's ranking that they have not rated; a user who has rated
-    nearly all of it gets fewer than ``k``. Columns ``user_id, position,
-    movie_id, title, score, taste_genre``; a movie id on several catalog
-    lines shows its first title.
+    Learns from the latest rating of 1 to 5 stars of each (user, movie) pair.
+    A rating of any other value is no opinion, but the movie still counts as
+    seen. A user is recommended the first movies of their taste group's
+    ranking that they have not rated, then those that only other groups
+    rated; a user who has rated nearly every ranked movie gets fewer than
+    ``k``. Columns ``user_id, position, movie_id, title, score,
+    taste_genre``; a movie id on several catalog lines shows its first title.
 
-    The current pairs, the groups and the rankings are each read several
-    times, so each is checkpointed once to the shared folder; later steps
-    read those files instead of parsing and merging the rating lines again.
+    The pairs, the groups, the rankings and the ranks asked for are each read
+    several times, so each is checkpointed once to the shared folder.
     """
     checkpoint_dir(ratings.sparkSession)
-    pairs = training_pairs(ratings).select("user_id", "movie_id", "rating").checkpoint()
+    seen = ratings.select("user_id", "movie_id").distinct()
+    pairs = seen.join(training_pairs(ratings), ["user_id", "movie_id"], "left").checkpoint()
     catalog = movies.groupBy("movie_id").agg(F.min("title").alias("title"))
     groups = taste_groups(pairs, movie_genres(movies)).checkpoint()
-    ranking = group_rankings(pairs, groups, catalog.select("movie_id"), prior).checkpoint()
+    ranking = ranked(group_scores(pairs, groups, catalog.select("movie_id"), prior)).checkpoint()
     rated = (
         pairs.join(groups, "user_id")
         .join(ranking, ["taste_genre", "movie_id"])
         .select("user_id", "rank")
     )
-    slots = first_unseen_ranks(rated, groups.select("user_id"), k)
-    return (
-        slots.join(groups, "user_id")
-        .join(ranking, ["taste_genre", "rank"])
-        .join(catalog, "movie_id")
-        .select("user_id", "position", "movie_id", "title",
-                F.round("score", 4).alias("score"), "taste_genre")
+    slots = first_unseen_ranks(rated, groups.select("user_id"), k).join(groups, "user_id").checkpoint()
+    # Most users ask for the same few ranks: only those rows of the rankings take part in the join.
+    asked = slots.select("taste_genre", "rank").distinct()
+    offers = ranking.join(asked, ["taste_genre", "rank"]).join(catalog, "movie_id")
+    return slots.join(offers, ["taste_genre", "rank"]).select(
+        "user_id", "position", "movie_id", "title", F.round("score", 4).alias("score"), "taste_genre"
     )

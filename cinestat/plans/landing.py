@@ -7,13 +7,15 @@ of a file instead of a recomputation from the raw feed.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.parsing import reject_message
 from cinestat.operators import documents as D
 from cinestat.operators import ingest as I
-from cinestat.session import fresh_dir
+from cinestat.session import fresh_dir, has_files
 from cinestat.sources.documents import read_documents, write_documents
 
 
@@ -57,6 +59,11 @@ def _land_split(spark: SparkSession, parsed: DataFrame, accepted: list[str], mes
     return path, _table_counts(spark, path, [good, bad])
 
 
+def land_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of its own and read back from it."""
+    return spark.read.schema(df.schema).parquet(land(spark, df, name))
+
+
 def landed_table(spark: SparkSession, path: str, table_name: str, columns: list[str]) -> DataFrame:
     """One table of a dataset written by :func:`load_ratings` or :func:`load_movies`."""
     return spark.read.parquet(path).where(F.col("table_name") == table_name).select(*columns)
@@ -85,18 +92,20 @@ def export_target(spark: SparkSession, collection: str) -> tuple[str | None, str
     """Target, format and options of one collection, from the session configuration.
 
     Keys ``spark.cinestat.export.<collection>.target``, ``.format`` (default
-    ``text``, a folder of JSON lines) and ``.option.<name>``. A local session
-    without a target gets a new folder under the shared folder. Values are
-    never logged: a connection URI can carry credentials.
+    ``text``, a folder of JSON lines) and ``.options_file``. The latter names
+    a JSON file of writer options that only the job's account can read. A
+    connection URI belongs there: Spark writes its own settings to its event
+    log in clear text. A local session without a target gets a new folder
+    under the shared folder; on a cluster that is an error.
     """
     prefix = f"{EXPORT_CONF}.{collection}."
-    conf = spark.sparkContext.getConf()
     target = spark.conf.get(prefix + "target", None)
     fmt = spark.conf.get(prefix + "format", "text")
-    options = {
-        k[len(prefix + "option."):]: v for k, v in conf.getAll() if k.startswith(prefix + "option.")
-    }
+    options_file = spark.conf.get(prefix + "options_file", None)
+    options = json.loads(spark.read.text(options_file, wholetext=True).first().value) if options_file else {}
     if target is None and fmt == "text":
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{prefix}target must name the folder of the {collection} collection on a cluster")
         target = fresh_dir(spark, f"collection-{collection}")
     return target, fmt, options
 
@@ -153,9 +162,12 @@ def migrate_movie_collection(spark: SparkSession, movie_docs: DataFrame) -> Data
 
     Every document is read strictly (one malformed document fails the
     job), rewritten with its ``_id`` to the ``movies_migrated`` collection,
-    and that collection is read back the same strict way.
+    and that collection is read back the same strict way. A folder that
+    already holds files is refused, as it is not a new target.
     """
     target, fmt, options = export_target(spark, "movies_migrated")
+    if fmt == "text" and has_files(spark, target):
+        raise ValueError("the target of a migration must be new, but it already has content")
     migrated = D.migrate_movie_documents(D.movies_from_documents(movie_docs))
     write_documents(D.stored_movies_to_documents(migrated), target, fmt, options)
     stored = read_documents(spark, target, fmt, options)

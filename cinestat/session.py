@@ -42,6 +42,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/data"
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists, on any file system, and holds anything."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(path) and len(files.listStatus(path)) > 0
+
+
 def checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
     folder = shared_dir(spark)

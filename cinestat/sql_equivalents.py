@@ -181,6 +181,16 @@ SELECT date_trunc('month', make_date(1970, 1, 1) + CAST(floor("timestamp" / 8640
        COUNT(DISTINCT movie_id)::BIGINT AS n_movies, SUM(rating)::BIGINT AS rating_sum
 FROM ratings WHERE "timestamp" >= 0 AND "timestamp" < 253402300800 GROUP BY 1"""
 
+USER_RETENTION = _with(_RATINGS) + """
+, months AS (
+    SELECT DISTINCT user_id,
+           date_trunc('month', make_date(1970, 1, 1) + CAST(floor("timestamp" / 86400) AS INTEGER))::DATE AS month
+    FROM ratings WHERE "timestamp" >= 0 AND "timestamp" < 253402300800
+),
+cohorts AS (SELECT user_id, MIN(month) AS cohort_month FROM months GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later, COUNT(*)::BIGINT AS n_users
+FROM months JOIN cohorts USING (user_id) GROUP BY 1, 2"""
+
 AVG_RATING_BY_OCCUPATION = _with(_RATINGS, _USERS) + f"""
 SELECT lower(regexp_replace(u.occupation, '^\\s+|\\s+$', '', 'g')) AS occupation, COUNT(*)::BIGINT AS n_ratings,
        {_mean('SUM(r.rating)', 'COUNT(*)')} AS avg_rating
@@ -480,6 +490,7 @@ BY_JOB = {
     "most_rated_movies": MOST_RATED_MOVIES,
     "top_movies_per_release_year": TOP_MOVIES_PER_RELEASE_YEAR,
     "monthly_rating_volume": MONTHLY_RATING_VOLUME,
+    "user_retention": USER_RETENTION,
     "avg_rating_by_occupation": AVG_RATING_BY_OCCUPATION,
     "avg_rating_by_gender": AVG_RATING_BY_GENDER,
     "users_without_profile": USERS_WITHOUT_PROFILE,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import os
 
+from cinestat import jobs
 from cinestat.functions.numbers import rounded_mean
 from cinestat.operators import analytics as A
 from cinestat.operators import catalog as C
@@ -110,3 +112,32 @@ def test_current_ratings_merge_is_order_free_and_idempotent(spark):
     again = Q.merge_current_ratings(ab, b)
     rows = lambda df: sorted(tuple(x) for x in df.collect())
     assert rows(ab) == rows(ba) == rows(again) == [(1, 1, 5, 10), (1, 2, 4, 1), (2, 1, 4, 1)]
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_reduce_before_they_shuffle(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for job in (jobs.current_ratings, jobs.rerated_pairs):
+        plan = plan_of(job(spark, source))
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+    # Both sides of the anti join are aggregated, so no movie's ratings travel one by one.
+    assert plan_of(jobs.unrated_movies(spark, source)).count("HashAggregate") >= 4
+
+
+def test_retention_counts_users_once_a_month(spark):
+    day = 86_400
+    ratings = [(1, 1, 5, 0), (1, 2, 5, day), (1, 1, 4, 32 * day), (2, 1, 3, 30 * day), (3, 1, 3, 31 * day), (4, 1, 1, -1)]
+    frame = spark.createDataFrame(ratings, "user_id INT, movie_id INT, rating INT, timestamp BIGINT")
+    got = {(str(r.cohort_month), r.months_later): r.n_users for r in A.user_retention(frame).collect()}
+    assert got == {("1970-01-01", 0): 2, ("1970-01-01", 1): 1, ("1970-02-01", 0): 1}
+
+
+def test_latest_rating_survives_extreme_values(spark):
+    low, high = -(1 << 63), (1 << 63) - 1
+    ratings = [(1, 1, -(1 << 31), high), (1, 1, 3, low), (2, 1, (1 << 31) - 1, low), (2, 1, -5, low)]
+    frame = spark.createDataFrame(ratings, "user_id INT, movie_id INT, rating INT, timestamp BIGINT")
+    got = sorted(tuple(r) for r in Q.current_ratings(frame).collect())
+    assert got == [(1, 1, -(1 << 31), high), (2, 1, (1 << 31) - 1, low)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators import documents as D
+from cinestat.plans.landing import export_target, migrate_movie_collection
 from cinestat.session import fresh_dir
 from cinestat.sources.documents import read_documents, write_documents
 
@@ -69,6 +70,8 @@ def test_rating_documents_read(spark):
     '{"_id":{"$oid":"%s"},"movie_id":1}' % OID,
     '{"_id":{"$oid":"%s"},"movie_id":1,"title":"A","release":"1995-01-01"}' % OID,
     '{"_id":{"$oid":"%s"},"movie_id":1,"title":"A","genres":[1,2]}' % OID,
+    '{"_id":{"$oid":"%s"},"movie_id":1,"title":"A","genres":[null]}' % OID,
+    '{"_id":{"$oid":"%s"},"movie_id":1,"title":"A","genres":["a",null]}' % OID,
     "not json",
 ])
 def test_malformed_movie_document_fails(spark, bad):
@@ -118,3 +121,26 @@ def test_write_appends(spark):
     assert sorted(r.value for r in read_documents(spark, target).collect()) == ['{"a":1}', '{"a":2}']
     write_documents(documents, target)
     assert read_documents(spark, target).count() == 4
+
+
+def test_migration_refuses_a_used_target(spark):
+    stored = docs(spark, ['{"_id":{"$oid":"%s"},"movie_id":1,"title":"A","genres":["Thrille"]}' % OID])
+    name = "spark.cinestat.export.movies_migrated.target"
+    spark.conf.set(name, fresh_dir(spark, "migrated"))
+    try:
+        assert migrate_movie_collection(spark, stored).first().genres == ["Thriller"]
+        with pytest.raises(ValueError, match="must be new"):
+            migrate_movie_collection(spark, stored)
+    finally:
+        spark.conf.unset(name)
+
+
+def test_writer_options_come_from_a_file(spark, tmp_path):
+    # The address is made up for the test.
+    (tmp_path / "options.json").write_text('{"connection.uri": "store://user:word@host"}')
+    name = "spark.cinestat.export.movies.options_file"
+    spark.conf.set(name, str(tmp_path / "options.json"))
+    try:
+        assert export_target(spark, "movies")[2] == {"connection.uri": "store://user:word@host"}
+    finally:
+        spark.conf.unset(name)

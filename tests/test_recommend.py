@@ -37,6 +37,7 @@ def _ratings():
     rows.append((2, 3, 9, 5_000))
     rows.append((3, 777, 5, 5_000))
     rows.append((31, 40, 4, 2_000))
+    rows.append((33, 5, 10, 2_000))
     rows += [(32, m, 5, 3_000) for m in range(1, 39)]
     return rows
 
@@ -45,9 +46,11 @@ def _brute_force(catalog, ratings, k, prior):
     latest = {}
     for u, m, r, t in ratings:
         key = (u, m)
+        if not 1 <= r <= 5:
+            continue
         if key not in latest or (t, r) > latest[key]:
             latest[key] = (t, r)
-    pairs = [(u, m, r) for (u, m), (t, r) in latest.items() if 1 <= r <= 5]
+    pairs = [(u, m, r) for (u, m), (t, r) in latest.items()]
     mean = sum(r for _, _, r in pairs) / len(pairs)
     genres = defaultdict(set)
     titles = {}
@@ -59,7 +62,7 @@ def _brute_force(catalog, ratings, k, prior):
         for g in genres.get(m, ()):
             liked[u][g] += 1
     group = {}
-    for u, _, _ in pairs:
+    for u in {u for u, _, _, _ in ratings}:
         counts = liked[u]
         group[u] = min(counts, key=lambda g: (-counts[g], g)) if counts else RM.ALL_USERS
     sums = defaultdict(lambda: [0, 0])
@@ -68,14 +71,16 @@ def _brute_force(catalog, ratings, k, prior):
             sums[(g, m)][0] += r
             sums[(g, m)][1] += 1
     seen = defaultdict(set)
-    for u, m, _ in pairs:
+    for u, m, _, _ in ratings:
         seen[u].add(m)
     out = []
     for u, g in group.items():
-        scored = [((s + prior * mean) / (n + prior), m) for (gg, m), (s, n) in sums.items()
-                  if gg == g and m in titles]
-        scored.sort(key=lambda x: (-x[0], x[1]))
-        unseen = [(s, m) for s, m in scored if m not in seen[u]][:k]
+        scored = []
+        for m in {m for _, m in sums if m in titles}:
+            own = g != RM.ALL_USERS and (g, m) in sums
+            s, n = sums[(g if own else RM.ALL_USERS, m)]
+            scored.append((not own, -(s + prior * mean) / (n + prior), m))
+        unseen = [(-s, m) for _, s, m in sorted(scored) if m not in seen[u]][:k]
         for pos, (s, m) in enumerate(unseen, 1):
             out.append((u, pos, m, titles[m], round(s, 4), g))
     return sorted(out)
@@ -88,7 +93,8 @@ def test_recommendations_equal_brute_force(spark):
     got = RM.recommend_movies(movies, rated, k=5).collect()
     assert sorted(tuple(r) for r in got) == _brute_force(catalog, ratings, k=5, prior=10.0)
     users = {r.user_id for r in got}
-    assert 31 in users and 32 in users
+    assert users == {u for u, _, _, _ in ratings}
+    assert not {(r.user_id, r.movie_id) for r in got} & {(u, m) for u, m, _, _ in ratings}
     assert not any(r.movie_id == 777 for r in got)
 
 

@@ -12,10 +12,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from cinestat.operators import ingest as I
+from cinestat.operators.documents import ratings_to_documents
 from cinestat.session import fresh_dir
+from cinestat.sources.documents import read_documents, write_documents
 from cinestat.sources.text import scan_text_folder
 from cinestat.streaming import feed as S
 
@@ -65,9 +66,9 @@ def _two_runs(spark, start):
     folder = fresh_dir(spark, "feed-test")
     os.makedirs(folder)
     _land(folder, ["ratings/a.tsv"])
-    start(S.read_feed_stream(spark, folder, 1, "5000d"))
+    start(S.read_feed_stream(spark, folder, 1))
     _land(folder, ["ratings/b.tsv", "ratings/c.tsv"])
-    start(S.read_feed_stream(spark, folder, 1, "5000d"))
+    start(S.read_feed_stream(spark, folder, 1))
 
 
 def test_ingest_stream_matches_batch(spark):
@@ -100,8 +101,37 @@ def test_running_aggregates(spark):
 def test_hourly_counts_drop_late_lines(spark):
     out, ckpt = fresh_dir(spark, "hourly"), fresh_dir(spark, "hourly-ckpt")
     _two_runs(spark, lambda feed: S.hourly_counts_stream(feed, out, ckpt))
-    got = S.hourly_counts_table(spark, out).select(F.unix_seconds("window_start").alias("h"), "n_ratings", "rating_sum")
+    got = S.hourly_counts_table(spark, out)
     # Lines more than a day before their file's arrival are left out; the
     # millisecond value is kept in its far-future hour.
     want = {T0 - HOUR: (3, 11), T0: (1, 2), (T0 + 2 * HOUR) * 1000: (1, 1)}
-    assert {r.h: (r.n_ratings, r.rating_sum) for r in got.collect()} == want
+    assert {r.window_start: (r.n_ratings, r.rating_sum) for r in got.collect()} == want
+
+
+def test_hour_is_final_once_files_a_day_younger_landed(spark):
+    out, ckpt = fresh_dir(spark, "hourly"), fresh_dir(spark, "hourly-ckpt")
+    _two_runs(spark, lambda feed: S.hourly_counts_stream(feed, out, ckpt))
+    assert S.hourly_counts_table(spark, out, final_only=True).isEmpty()
+
+
+def test_file_older_than_the_newest_by_months_is_read(spark):
+    folder = fresh_dir(spark, "feed-test")
+    os.makedirs(folder)
+    out, ckpt = fresh_dir(spark, "old-out"), fresh_dir(spark, "old-ckpt")
+    _land(folder, ["ratings/b.tsv"])
+    S.hourly_counts_stream(S.read_feed_stream(spark, folder), out, ckpt)
+    _land(folder, ["ratings/a.tsv"])
+    old = T0 - 100 * 86400
+    os.utime(os.path.join(folder, "ratings_a.tsv.parquet"), (old, old))
+    S.hourly_counts_stream(S.read_feed_stream(spark, folder), out, ckpt)
+    got = {r.window_start: r.n_ratings for r in S.hourly_counts_table(spark, out).collect()}
+    assert got == {T0 - HOUR: 3, T0: 1}
+
+
+def test_batch_and_streamed_exports_share_a_target(spark):
+    target, ckpt = fresh_dir(spark, "both"), fresh_dir(spark, "both-ckpt")
+    docs = ratings_to_documents(I.ingest_ratings(_feed_table(spark)))
+    write_documents(docs, target)
+    _two_runs(spark, lambda feed: S.export_stream(feed, target, ckpt))
+    write_documents(docs, target)
+    assert read_documents(spark, target).count() == 3 * docs.count()
