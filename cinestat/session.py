@@ -49,6 +49,18 @@ def has_files(spark: SparkSession, folder: str) -> bool:
     return files.exists(path) and len(files.listStatus(path)) > 0
 
 
+def finished_folders(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The numbers ``n`` of the subfolders ``<key>=<n>`` that Spark finished writing, in order."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = new_path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    done = [n for n in names if n.startswith(f"{key}=") and files.exists(new_path(f"{folder}/{n}/_SUCCESS"))]
+    return sorted(int(n.removeprefix(f"{key}=")) for n in done)
+
+
 def checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
     folder = shared_dir(spark)

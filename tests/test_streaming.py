@@ -12,10 +12,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cinestat.operators import ingest as I
 from cinestat.operators.documents import ratings_to_documents
-from cinestat.session import fresh_dir
+from cinestat.session import finished_folders, fresh_dir
 from cinestat.sources.documents import read_documents, write_documents
 from cinestat.sources.text import scan_text_folder
 from cinestat.streaming import feed as S
@@ -79,14 +80,24 @@ def test_ingest_stream_matches_batch(spark):
     assert bag(S.quarantined_ratings(spark, out).collect()) == bag(I.rejected_ratings(table).collect())
 
 
-def test_current_ratings_stream(spark):
-    changes, quarantine, ckpt = fresh_dir(spark, "c"), fresh_dir(spark, "q"), fresh_dir(spark, "ck")
-    _two_runs(spark, lambda feed: S.current_ratings_stream(feed, changes, quarantine, ckpt))
-    got = bag(S.current_ratings_table(spark, changes).collect())
+@pytest.mark.parametrize("merge_every, merged", [(1, [0, 1, 2]), (2, [1]), (20, [])])
+def test_current_ratings_stream(spark, merge_every, merged):
+    table, quarantine, ckpt = fresh_dir(spark, "c"), fresh_dir(spark, "q"), fresh_dir(spark, "ck")
+    _two_runs(spark, lambda feed: S.current_ratings_stream(feed, table, quarantine, ckpt, merge_every=merge_every))
+    got = bag(S.current_ratings_table(spark, table).collect())
     from cinestat.operators.quality import current_ratings
 
     assert got == bag(current_ratings(I.ingest_ratings(_feed_table(spark))).collect())
     assert (1, 1, 2, T0 + 100) in got
+    assert finished_folders(spark, f"{table}/merged", "batch_id") == merged
+
+
+def test_version_still_being_written_is_not_read(spark):
+    out = fresh_dir(spark, "versions")
+    spark.range(3).write.parquet(f"{out}/version=9")
+    spark.range(5).write.parquet(f"{out}/version=10")
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{out}/version=11")
+    assert S.latest_version(spark, out).count() == 5
 
 
 def test_running_aggregates(spark):
