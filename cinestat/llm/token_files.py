@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from cinestat.llm.bpe import WHITE, Recent, tokenizer_file
+from cinestat.llm.bpe import WHITE, Recent, byte_symbols, tokenizer_file
 from cinestat.llm.common import document_key, read_documents
 from cinestat.llm.elias_fano import EliasFano
 from cinestat.session import fresh_dir
 
 #: How byte-level tokenizers split text before they merge.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|[\s]+"
-#: Words whose ids a worker process remembers; see ``Recent``.
-WORD_ENTRIES = 300_000
+#: Pieces, and words, whose ids a worker process remembers before it forgets those out of use.
+ENTRIES = 300_000
 #: A segment ends with the document that brings it to so many ids.
 SEGMENT_IDS = 1 << 20
 SEGMENT_COLUMNS = ["part", "segment", "id_bytes", "n_tokens", "doc_ids", "boundaries", "ids"]
@@ -38,11 +38,11 @@ SEGMENT = "part int, segment int, id_bytes int, n_tokens long, doc_ids array<lon
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once.
+    """Encodes texts with a byte-level tokenizer, each distinct piece once.
 
     Such tokenizers never join tokens across the words and runs of white space
-    that they first split a text into. So a text's ids are those of its words end
-    to end, and the library only sees words it hasn't seen lately. Texts that
+    that they first split a text into. So a text's ids are those of its pieces
+    end to end, and the library's model only sees words that are new. Texts that
     hold a special token go to the library whole.
     """
 
@@ -54,7 +54,12 @@ class PieceEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.pattern = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
         self.word_pattern = regex.compile(WORD_SPLIT.replace(r"\s", WHITE))
-        self.pieces, self.words = Recent(self.encode_piece), Recent(self.encode_word, WORD_ENTRIES)
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.model = self.tokenizer.model
+        self.words = Recent(self.encode_word, ENTRIES)
+        # Ids by piece; the older table holds what was in use before the last change.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
@@ -62,13 +67,19 @@ class PieceEncoder:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+        if len(self.known) > ENTRIES:
+            self.known, self.older = {}, self.known
+        pieces = self.pattern.findall(text)
+        for piece in set(pieces).difference(self.known):
+            self.known[piece] = self.older.get(piece) or self.encode_piece(piece)
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def encode_piece(self, piece: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.word_pattern.findall(piece)))
 
     def encode_word(self, word: str) -> bytes:
-        return self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        symbols = word.encode().decode("latin-1").translate(self.symbols)
+        return self.pack([token.id for token in self.model.tokenize(symbols)])
 
 
 @lru_cache(maxsize=2)
