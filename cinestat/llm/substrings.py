@@ -8,7 +8,9 @@ string of the sought length spans, the gram with the least hash is sampled. Equa
 strings so have their sample at the same distance, and 1 position in 35 is
 enough. Buckets of equal grams are sorted one at a time. The hash of a
 sampled position's whole surroundings serves as its rank and settles long ties
-at once; only where surroundings differ are single strings compared.
+at once; only where surroundings differ are single strings compared. Those around
+a gram that very many places share are dealt out one by one, by their own digest,
+so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,14 @@ from cinestat.session import fresh_dir
 GRAM = 32
 #: Bytes of a text that are searched together; stretches overlap by one string.
 STRETCH = 1 << 22
-PLACE = "gram long, context long, doc_id long, key_a long, at long, again boolean"
-PLACE_COLUMNS = ["gram", "context", "doc_id", "key_a", "at", "again"]
+#: Places to compare that share a gram; the strings of more are dealt out one by one.
+CROWD = 1000
+#: Parts that the places of one gram are dealt into where they are joined.
+PARTS = 256
+#: Single strings that a task combines at once.
+STRINGS_AT_ONCE = 1 << 17
+PLACE = "bucket long, gram long, context long, doc_id long, key_a long, at long, again boolean, shared boolean"
+PLACE_COLUMNS = ["gram", "context", "doc_id", "key_a", "at"]
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -101,9 +110,11 @@ def unite(arrays: list[tuple[np.ndarray, ...]], columns: list[str]) -> pd.DataFr
 def sample_texts(docs: DataFrame, length: int) -> DataFrame:
     """The sampled positions of all texts as ``PLACE`` rows.
 
-    Of equal surroundings in one batch only the first keeps its gram. The others
-    are ``again``, repeats for certain, and get scattered keys, so that copies in
-    great number don't meet in one task.
+    Places meet by ``bucket``. Of equal surroundings in one batch all but the first
+    are ``again``, repeats for certain, and get scattered buckets. Of different ones
+    with the same gram, which are ``shared``, the first goes to the gram's bucket, and
+    the others only meet their equals. So a batch adds one place at most to any bucket,
+    however many copies there are.
     """
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,16 +124,20 @@ def sample_texts(docs: DataFrame, length: int) -> DataFrame:
                 for at, gram, context in sample_text(as_bytes(text), length):
                     found.append((gram.view(np.int64), context.view(np.int64), np.full(len(at), doc_id), np.full(len(at), key), at))
             if found:
-                rows = unite(found, PLACE_COLUMNS[:5]).sort_values(PLACE_COLUMNS[:5], ignore_index=True).drop_duplicates()
+                rows = unite(found, PLACE_COLUMNS).sort_values(PLACE_COLUMNS, ignore_index=True).drop_duplicates()
                 rows["again"] = rows.duplicated(["gram", "context"])
-                rows["gram"] = np.where(rows["again"], rows["context"] ^ rows["key_a"] ^ rows["at"], rows["gram"])
+                heads = rows[~rows["again"]]
+                rows["shared"] = heads.duplicated("gram", keep=False).reindex(rows.index, fill_value=False)
+                apart = mixed((rows["gram"] ^ rows["context"]).to_numpy().view(np.uint64)).view(np.int64)
+                rows["bucket"] = np.where(rows.duplicated("gram"), apart, rows["gram"])
+                rows["bucket"] = np.where(rows["again"], rows["context"] ^ rows["key_a"] ^ rows["at"], rows["bucket"])
                 yield rows
 
     return docs.mapInPandas(sample, PLACE)
 
 
 def rank_places(places: DataFrame) -> DataFrame:
-    """Sorts the buckets of equal grams; returns repeated places and those left to compare.
+    """Sorts the buckets of places; returns repeated places and those left to compare.
 
     ``whole`` places have surroundings that occur earlier. The others come first with
     theirs, but share the gram with different ones. All the rest is unique and left out.
@@ -133,72 +148,119 @@ def rank_places(places: DataFrame) -> DataFrame:
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
             # The last bucket may go on in the next batch.
-            last = int(np.searchsorted(rows["gram"], rows["gram"].iloc[-1]))
+            last = int(np.searchsorted(rows["bucket"], rows["bucket"].iloc[-1]))
             yield ranked(rows[:last])
             held = rows[last:]
         if held is not None:
             yield ranked(held)
 
     def ranked(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates()
-        whole = rows["again"] | rows[~rows["again"]].duplicated(["gram", "context"]).reindex(rows.index, fill_value=False)
+        shared = rows["bucket"].isin(rows.loc[rows["shared"], "bucket"])
+        rows = rows.drop_duplicates(["bucket", *PLACE_COLUMNS, "again"])
+        whole = rows["again"] | rows[~rows["again"]].duplicated(["bucket", "context"]).reindex(rows.index, fill_value=False)
         heads = rows[~whole]
-        several = heads.duplicated("gram", keep=False).reindex(rows.index, fill_value=False)
-        return rows.assign(whole=whole)[whole | several][["doc_id", "key_a", "at", "whole"]]
+        several = heads.duplicated("bucket", keep=False).reindex(rows.index, fill_value=False) | shared[rows.index]
+        return rows.assign(whole=whole)[whole | several][["gram", "doc_id", "key_a", "at", "whole"]]
 
-    ordered = places.repartition("gram").sortWithinPartitions(*PLACE_COLUMNS)
-    return ordered.mapInPandas(rank, "doc_id long, key_a long, at long, whole boolean")
+    ordered = places.repartition("bucket").sortWithinPartitions("bucket", "context", "doc_id", "key_a", "at")
+    return ordered.mapInPandas(rank, "gram long, doc_id long, key_a long, at long, whole boolean")
 
 
-def compare_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """The stretches ``doc_id, key_a, start, end`` of strings around ``places`` that occur earlier."""
+def joined(found: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Strings as the stretches ``doc_id, key_a, start, end`` that they cover without a gap between starts."""
+    found = found.sort_values(["doc_id", "key_a", "start"])
+    step = (found[["doc_id", "key_a", "start"]].diff() != [0, 0, 1]).any(axis=1).to_numpy()
+    ends = np.append(np.flatnonzero(step)[1:], len(found)) - 1 if len(found) else []
+    runs = found[step]
+    return pd.DataFrame(
+        {"doc_id": runs["doc_id"], "key_a": runs["key_a"], "start": runs["start"], "end": found["start"].to_numpy()[ends] + length}
+    )
+
+
+def cut_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The strings around ``places``, with the ``bucket`` in which equal ones meet.
+
+    Most rows hold a place's whole surroundings as ``bytes``, and meet by its gram. Where
+    more than ``CROWD`` places share the gram, each string is a row without bytes, and
+    meets by its digest. Those that a task has already seen earlier are repeats for
+    certain: they come as finished stretches, with an ``end``, and in scattered buckets.
+    """
     reach = length - GRAM
 
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, key, text, places in zip(batch["doc_id"], batch["key_a"], batch["text"], batch["places"]):
+            rows, single = [], []
+            for doc_id, key, text, places, crowded in batch.itertuples(index=False):
                 data = as_bytes(text).tobytes()
                 for at in places:
                     start = max(at - reach, 0)
-                    rows.append((data[at : at + GRAM], doc_id, key, start, data[start : at + length]))
-            yield pd.DataFrame(rows, columns=["gram", "doc_id", "key_a", "start", "bytes"])
+                    rows.append((data[at : at + GRAM], doc_id, key, start, 0, data[start : at + length]))
+                next_start = 0
+                for at in sorted(crowded):
+                    # Neighbouring places of one text share strings; each counts once.
+                    starts = range(max(at - reach, next_start), min(at, len(data) - length) + 1)
+                    next_start = max(next_start, starts.stop)
+                    single += [(xxhash.xxh3_128_digest(data[i : i + length]), doc_id, key, i) for i in starts]
+                    if len(single) >= STRINGS_AT_ONCE:
+                        yield from combined(single)
+                        single = []
+            yield pd.DataFrame(rows, columns=["bucket", "doc_id", "key_a", "start", "end", "bytes"])
+            yield from combined(single)
+
+    def combined(single: list[tuple[bytes, int, int, int]]) -> Iterator[pd.DataFrame]:
+        if single:
+            strings = pd.DataFrame(single, columns=["bucket", "doc_id", "key_a", "start"]).drop_duplicates()
+            strings = strings.sort_values(["doc_id", "key_a", "start"])
+            again = strings.duplicated("bucket")
+            yield strings[~again].assign(end=0, bytes=b"")
+            known = joined(strings[again], length)
+            yield known.assign(bucket=[row.tobytes() for row in known[["doc_id", "key_a", "start"]].to_numpy()], bytes=b"")
+
+    crowds = places.groupBy("gram").count().filter(F.col("count") > CROWD).select(
+        "gram", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"), F.lit(True).alias("crowd")
+    )
+    dealt = places.withColumn("part", F.pmod(F.xxhash64("doc_id", "key_a", "at"), F.lit(PARTS)))
+    wanted = dealt.join(crowds, ["gram", "part"], "left").groupBy("doc_id", "key_a").agg(
+        F.collect_list(F.when(F.col("crowd").isNull(), F.col("at"))).alias("places"),
+        F.collect_list(F.when(F.col("crowd"), F.col("at"))).alias("crowded"),
+    )
+    texts = docs.join(wanted, ["doc_id", "key_a"]).select("doc_id", "key_a", "text", "places", "crowded")
+    return texts.mapInPandas(cut, "bucket binary, doc_id long, key_a long, start long, end long, bytes binary")
+
+
+def compare_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The stretches ``doc_id, key_a, start, end`` of strings around ``places`` that occur earlier."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = None
         for batch in batches:
+            known = batch["end"] > 0
+            yield batch.loc[known, ["doc_id", "key_a", "start", "end"]]
+            batch = batch[~known]
+            if batch.empty:
+                continue
             hashes = Hashes(np.frombuffer(b"".join(batch["bytes"]), np.uint8))
-            sizes = batch["bytes"].str.len().to_numpy()
-            counts = np.maximum(sizes - length + 1, 0)
+            sizes = batch["bytes"].map(len).to_numpy()
+            # A string without bytes is alone in its bucket with its equals, so an empty hash will do.
+            counts = np.where(sizes == 0, 1, np.maximum(sizes - length + 1, 0))
             row = np.repeat(np.arange(len(batch)), counts)
             shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             first = np.repeat(np.cumsum(sizes) - sizes, counts) + shift
             strings = batch[["doc_id", "key_a"]].iloc[row].reset_index(drop=True)
-            strings["string"], strings["start"] = hashes.of(first, first + length), batch["start"].to_numpy()[row] + shift
-            strings["bucket"], strings["old"] = pd.factorize(batch["gram"])[0][row], False
-            if seen is not None and batch["gram"].iloc[0] == seen[0]:
+            strings["string"] = hashes.of(first, first + np.minimum(sizes[row], length))
+            strings["start"] = batch["start"].to_numpy()[row] + shift
+            strings["bucket"], strings["old"] = pd.factorize(batch["bucket"])[0][row], False
+            if seen is not None and batch["bucket"].iloc[0] == seen[0]:
                 strings = pd.concat([seen[1].assign(bucket=0, old=True), strings], ignore_index=True)
             # Neighbouring places of one text share strings; each counts once.
             strings = strings.drop_duplicates(["bucket", "doc_id", "key_a", "start"])
             strings = strings.sort_values(["bucket", "doc_id", "key_a", "start"])
             again = strings.duplicated(["bucket", "string"])
             last = strings[~again & (strings["bucket"] == strings["bucket"].max())]
-            seen = batch["gram"].iloc[-1], last
-            yield joined(strings[again & ~strings["old"]])
-
-    def joined(found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values(["doc_id", "key_a", "start"])
-        step = (found[["doc_id", "key_a", "start"]].diff() != [0, 0, 1]).any(axis=1).to_numpy()
-        ends = np.append(np.flatnonzero(step)[1:], len(found)) - 1 if len(found) else []
-        runs = found[step]
-        return pd.DataFrame(
-            {"doc_id": runs["doc_id"], "key_a": runs["key_a"], "start": runs["start"], "end": found["start"].to_numpy()[ends] + length}
-        )
-
-    wanted = places.groupBy("doc_id", "key_a").agg(F.collect_list("at").alias("places"))
-    texts = docs.join(wanted, ["doc_id", "key_a"]).select("doc_id", "key_a", "text", "places")
-    cut = texts.mapInPandas(surroundings, "gram binary, doc_id long, key_a long, start long, bytes binary")
-    ordered = cut.repartition("gram").sortWithinPartitions("gram", "doc_id", "key_a", "start")
+            seen = batch["bucket"].iloc[-1], last
+            yield joined(strings[again & ~strings["old"]], length)
+
+    ordered = cut_strings(docs, places, length).repartition("bucket").sortWithinPartitions("bucket", "doc_id", "key_a", "start")
     return ordered.mapInPandas(compare, "doc_id long, key_a long, start long, end long")
 
 

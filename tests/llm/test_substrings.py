@@ -3,8 +3,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from cinestat.llm import substrings
+from cinestat.llm.common import document_key
 
 
 def plain(rows, length=100):
@@ -30,7 +33,9 @@ def test_stretches_of_a_long_text_sample_the_same_places(monkeypatch):
     assert places() == whole
 
 
-def test_removal_equals_a_table_of_all_strings(make_docs):
+@pytest.mark.parametrize("crowd", [substrings.CROWD, 2])
+def test_removal_equals_a_table_of_all_strings(make_docs, monkeypatch, crowd):
+    monkeypatch.setattr(substrings, "CROWD", crowd)
     rng = random.Random(9)
     text = lambda n, letters="abcdé \n": "".join(rng.choice(letters) for _ in range(n))
     passages = [text(n) for n in (99, 100, 101, 130, 200, 700)]
@@ -42,6 +47,24 @@ def test_removal_equals_a_table_of_all_strings(make_docs):
     assert [tuple(r) for r in got] == plain(rows)
 
 
+def test_a_passage_in_very_many_texts_fills_no_bucket(make_docs, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWD", 20)
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    notice, passage = text(60), text(130)
+    rows = [(i, text(150) + (notice if i % 3 else passage) + text(150)) for i in range(600)]
+    docs = make_docs(rows, 4)
+    keyed = docs.select("doc_id", document_key(docs)[0], "text")
+    sampled = substrings.sample_texts(keyed, 100)
+    assert sampled.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 4
+    places = substrings.rank_places(sampled).filter("not whole")
+    assert places.groupBy("gram").count().agg(F.max("count")).first()[0] >= 200
+    cut = substrings.cut_strings(keyed, places, 100)
+    assert cut.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 20
+    got = substrings.remove_repeated_strings(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == plain(rows)
+
+
 def test_odd_rows(spark, make_docs, odd_rows):
     got = substrings.remove_repeated_strings(make_docs(odd_rows)).collect()
     assert len(got) == len(odd_rows)
