@@ -92,15 +92,19 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def sample_text(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The sampled positions of a text of any size, taken in overlapping stretches."""
+def sample_text(data: np.ndarray, length: int, owner: tuple[int, int] = (0, 0)) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The sampled positions of a text of any size, taken in overlapping stretches.
+
+    ``owner`` is the text's id and key.
+    """
+    own = mixed(mixed(np.array(owner[:1], np.int64).view(np.uint64)) ^ np.array(owner[1:], np.int64).view(np.uint64))
     step = STRETCH - length + 1
     for start in range(0, len(data) - length + 1, step):
         part = data[start : start + STRETCH]
         at, gram, context = sampled(part, length)
-        # Surroundings that the stretch cuts off, not the text, are no rank: they get a value of their own.
+        # Surroundings that the stretch cuts off, not the text, are no rank: they get a value that no other text has.
         cut = ((at < length) & (start > 0)) | ((at + length > len(part)) & (start + len(part) < len(data)))
-        yield at + start, gram, np.where(cut, mixed((at + start).astype(np.uint64) ^ gram), context)
+        yield at + start, gram, np.where(cut, mixed(mixed((at + start).astype(np.uint64) ^ gram) ^ own), context)
 
 
 def unite(arrays: list[tuple[np.ndarray, ...]], columns: list[str]) -> pd.DataFrame:
@@ -121,7 +125,7 @@ def sample_texts(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             found = []
             for doc_id, key, text in zip(batch["doc_id"], batch["key_a"], batch["text"]):
-                for at, gram, context in sample_text(as_bytes(text), length):
+                for at, gram, context in sample_text(as_bytes(text), length, (doc_id, key)):
                     found.append((gram.view(np.int64), context.view(np.int64), np.full(len(at), doc_id), np.full(len(at), key), at))
             if found:
                 rows = unite(found, PLACE_COLUMNS).sort_values(PLACE_COLUMNS, ignore_index=True).drop_duplicates()

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cinestat.llm import substrings
@@ -33,6 +34,27 @@ def test_stretches_of_a_long_text_sample_the_same_places(monkeypatch):
     assert places() == whole
 
 
+def test_edits_at_the_ends_of_stretches_stay(make_docs, monkeypatch):
+    monkeypatch.setattr(substrings, "STRETCH", 1 << 10)
+    for name in ("POWER", "INVERSE"):
+        monkeypatch.setattr(substrings, name, getattr(substrings, name)[: 1 << 20])
+    # Worker processes import modules anew, so the small stretch must travel with the functions.
+    cloudpickle.register_pickle_by_value(substrings)
+    try:
+        rng = random.Random(6)
+        text = "".join(rng.choice("abcdefgh ") for _ in range(9000))
+        step = substrings.STRETCH - 99
+        edited = list(text)
+        for end in range(step, 9000, step):
+            for near in (-40, 60, 140):
+                edited[end + near] = "#"
+        rows = [(1, text), (2, "".join(edited)), (3, "".join(edited).replace("#", "%"))]
+        got = substrings.remove_repeated_strings(make_docs(rows, 1)).orderBy("doc_id").collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(substrings)
+    assert [tuple(r) for r in got] == plain(rows)
+
+
 @pytest.mark.parametrize("crowd", [substrings.CROWD, 2])
 def test_removal_equals_a_table_of_all_strings(make_docs, monkeypatch, crowd):
     monkeypatch.setattr(substrings, "CROWD", crowd)
