@@ -161,11 +161,12 @@ def near_links(distinct: DataFrame, radius: int, total: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, its key, ``fp`` and ``component_id``.
+    """One row per row of ``docs``: ``doc_id``, its key, ``fp``, ``root`` and ``component_id``.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked, and
     linked documents form a component, named by its smallest ``doc_id``; the id is
-    null if all of them are. Equal fingerprints are one node of the graph, so
+    null if all of them are. Where ids are null or repeated, components can share a
+    name, but ``root``, a fingerprint in the component, is always its own. Equal fingerprints are one node of the graph, so
     copies cost nothing there. Null and empty texts share fingerprint zero.
     """
     checkpoint_dir(docs.sparkSession)
@@ -176,14 +177,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         "fp", "least_id", F.coalesce("root", "fp").alias("root")
     )
     names = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return marked.join(placed.join(names, "root").select("fp", "component_id"), "fp")
+    return marked.join(placed.join(names, "root").select("fp", "root", "component_id"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One document of each component, that with the smallest id, with all columns of ``docs``."""
     found = near_duplicates(docs, shingle, radius)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_a", "key_b")
-    chosen = found.groupBy("component_id").agg(F.min(order).alias("row"))
+    chosen = found.groupBy("root").agg(F.min(order).alias("row"))
     return take_rows(docs, chosen.select("row.key_a", "row.key_b", F.lit(1).alias("copies")))
 
 

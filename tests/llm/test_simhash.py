@@ -61,6 +61,13 @@ def test_documents_get_the_smallest_reachable_id(make_docs, odd_rows):
     assert left.count() == len(set(label))
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_unlike_texts_without_an_id_of_their_own_stay(make_docs, doc_id):
+    texts = ["the quick brown fox jumps over the lazy dog", "rain fell on the harbour all through the night"]
+    left = simhash.drop_near_duplicates(make_docs([(doc_id, t) for t in texts] + [(doc_id, texts[0])]))
+    assert sorted(r.text for r in left.collect()) == texts[::-1]
+
+
 def test_long_chain_has_one_root(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")
     assert {r.root for r in connected_components(links).collect()} == {0}
