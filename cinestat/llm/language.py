@@ -24,17 +24,21 @@ LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """Raw text of every language in ``text, lang``, from a bounded sample of rows.
+    """Raw text of every language in ``text, lang``, from a bounded sample of distinct texts.
 
-    Rows are chosen by a hash of their text, so the sample is the same in any run.
-    Rows without a language or a letter are left out.
+    Texts are chosen by their hash, so the sample is the same in any run, and each
+    counts once, however many copies it has. Rows without a language or a letter are
+    left out.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count()
-    chosen = usable.join(counts, "lang").filter(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0 * SAMPLE_DOCS) / F.col("count")
+    # The hash stands for the text; only its beginning is ever used.
+    start = F.left("text", F.lit(SAMPLE_CHARS)).alias("text")
+    hashed = usable.select("lang", F.xxhash64("text").alias("hash"), start)
+    counts = hashed.select("lang", "hash").distinct().groupBy("lang").count()
+    chosen = hashed.join(counts, "lang").filter(
+        F.pmod("hash", F.lit(10**12)) < F.lit(1e12 * SAMPLE_DOCS) / F.col("count")
     )
-    sample = chosen.select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()
+    sample = chosen.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text").collect()
     texts: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, sample)):
         texts.setdefault(lang, []).append(text.lower())

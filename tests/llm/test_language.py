@@ -25,6 +25,13 @@ def test_held_out_texts_are_recognised(spark, make_docs):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_copies_of_a_text_count_once(spark):
+    texts = [f"text number {i}" for i in range(language.SAMPLE_DOCS)]
+    rows = [(t, "en") for t in texts] + [(texts[3], "en")] * 1000
+    dictionaries = language.language_dictionaries(spark.createDataFrame(rows, "text string, lang string").repartition(4))
+    assert dictionaries["en"].decode().split("\n") == sorted(texts)
+
+
 def test_texts_without_letters_and_without_learning(make_docs, odd_rows):
     docs = make_docs([(1, None), (2, ""), (3, "12 !? _"), (4, "été")])
     found = {r.doc_id: (r.lang_pred, r.accepted) for r in language.identify_languages(docs, {"fr": b"un ete"}).collect()}
