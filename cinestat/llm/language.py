@@ -34,10 +34,12 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     # The hash stands for the text; only its beginning is ever used.
     start = F.left("text", F.lit(SAMPLE_CHARS)).alias("text")
     hashed = usable.select("lang", F.xxhash64("text").alias("hash"), start)
-    counts = hashed.select("lang", "hash").distinct().groupBy("lang").count()
-    chosen = hashed.join(counts, "lang").filter(
-        F.pmod("hash", F.lit(10**12)) < F.lit(1e12 * SAMPLE_DOCS) / F.col("count")
-    )
+    counts = hashed.select("lang", "hash").distinct().groupBy("lang").count().collect()
+    if not counts:
+        return {}
+    # A filter, not a join by language, which would bring all texts of one into one task.
+    shares = F.create_map(*[F.lit(x) for lang, count in counts for x in (lang, SAMPLE_DOCS / count)])
+    chosen = hashed.filter(F.pmod("hash", F.lit(10**12)) < F.lit(1e12) * F.try_element_at(shares, F.col("lang")))
     sample = chosen.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text").collect()
     texts: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, sample)):
