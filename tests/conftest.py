@@ -6,7 +6,6 @@ the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import datetime
 import os
 
 import pytest
@@ -34,22 +33,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def bag(rows) -> list:
-    """Rows as a sorted list of normalised tuples, for order-free comparison."""
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)

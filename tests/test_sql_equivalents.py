@@ -17,7 +17,7 @@ from cinestat import jobs
 from cinestat.sql_equivalents import BY_JOB
 from cinestat.sources.tables import RAW_TABLES
 
-from conftest import bag
+from row_bags import bag
 
 FOLDERS = ["odd", "sf0.001"]
 

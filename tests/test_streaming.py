@@ -21,7 +21,7 @@ from cinestat.sources.documents import read_documents, write_documents
 from cinestat.sources.text import scan_text_folder
 from cinestat.streaming import feed as S
 
-from conftest import bag
+from row_bags import bag
 
 HOUR = 3600
 T0 = 1_700_000_000 - 1_700_000_000 % HOUR
