@@ -49,12 +49,12 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     hashed = joined.select(
         "doc_id", "key_a", "key_b", "n_chars", F.coalesce("may_repeat", F.lit(False)).alias("may_repeat"),
         F.when(read_fully, F.sha2("plain", 256)).alias("text_sha256"),
-    ).checkpoint()
+    ).checkpoint()
 
     alone = hashed.filter("not may_repeat").select(
         "doc_id", "key_a", "key_b", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256",
-    )
+    )
     # Rows that repeat each other wholly are counted, not listed.
     classes = (
         hashed.filter("may_repeat").groupBy("text_sha256", "n_chars", "doc_id", "key_a", "key_b").agg(F.count("*").alias("rows"))
@@ -67,7 +67,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         "doc_id", "key_a", "key_b", F.bitwise_not("best.least_id").alias("keep_id"), "group_size",
         ((F.col("key_a") == F.col("best.key_a")) & (F.col("key_b") == F.col("best.key_b"))).alias("is_best"),
         "text_sha256", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("copy"),
-    )
+    )
     members = members.withColumn("kept", F.col("is_best") & (F.col("copy") == 1))
     return alone.unionByName(members.select(alone.columns))
 

@@ -47,7 +47,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
         "doc_id", "key_a", "key_b", "at",
         F.xxhash64("line").alias("line_a"), F.hash("line").alias("line_b"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice"),
-    ).checkpoint()
+    ).checkpoint()
     runs = hashed.repartitionByRange("line_a", "slice")
     by_document = Window.partitionBy("line_a", "slice", "line_b").orderBy(F.desc("doc_id"), "key_a", "key_b", "at")
     first = F.row_number().over(by_document) == 1

@@ -52,7 +52,7 @@ def ranked(leaves: DataFrame) -> DataFrame:
     counts = runs.selectExpr(
         "part", "lang", "dense_rank() over (order by lang) - 1L as tree", "sum(rows) over (partition by lang) as nodes",
         "sum(rows) over (partition by lang order by part) - rows - first as shift",
-    )
+    )
     same = (placed["part"] == counts["part"]) & placed["item.lang"].eqNullSafe(counts["lang"])
     return placed.join(counts, same).select(
         "tree", "nodes", (F.col("place") + F.col("shift")).alias("rank"), F.col("item.leaf").alias("digest"), "item"
@@ -66,7 +66,7 @@ def nested(nodes: DataFrame) -> DataFrame:
     names = [f"digit_{i}" for i in range(LEVELS)]
     level = nodes.select(
         "tree", "nodes", block.alias("block"), *[d.alias(n) for d, n in zip(digits, names)], "digest", F.col("item").alias("below")
-    ).repartition("tree", "block")
+    ).repartition("tree", "block")
     for i, digit in enumerate(names):
         # The rows of a block are together already: none of these groupings moves them.
         children = F.array_sort(F.collect_list(F.struct(digit, "digest", "below")))

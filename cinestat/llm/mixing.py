@@ -104,7 +104,7 @@ def settle(units: DataFrame, seed: int) -> DataFrame:
             "stratum", "key_a", "key_b", "size", "chance",
             F.pmod(F.xxhash64("key_a", "key_b", F.lit(turn)), F.ceil(F.col("units") / BLOCK_ROWS)).alias("block"),
             (F.col("units") <= BLOCK_ROWS).alias("last"),
-        )
+        )
 
         flown = blocks.groupBy("stratum", "block").applyInPandas(block_flight(f"{seed} {turn}"), columns).checkpoint()
         settled = flown.filter("chance in (0.0, 1.0)")

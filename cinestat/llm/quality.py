@@ -67,7 +67,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.sort_array(windows).alias("windows"),
-    )
+    )
     twice = F.filter(
         "windows",
         lambda x, i: (x["window"] == F.when(i > 0, F.get("windows", i - 1)["window"]))

@@ -135,7 +135,7 @@ def near_links(distinct: DataFrame, radius: int, total: int) -> DataFrame:
                 )
             )
         ).alias("tile"),
-    )
+    )
     grouped = tiles.repartition("mask", "bits", "tile").sortWithinPartitions("mask", "bits", "tile", "fp")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

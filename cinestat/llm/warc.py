@@ -32,7 +32,7 @@ MARK = re.compile(r"(?<=WARC/)(?=1\.1)")
 CHUNK = [
     "record_id string", "chunk int", "page_id string", "record_type string", "refers_to string",
     "payload_bytes string", "payload_digest string", "content binary",
-]
+]
 CHUNK_COLUMNS = [column.split()[0] for column in CHUNK]
 PAGE_COLUMNS = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
 
@@ -79,7 +79,7 @@ def page_records(
                 "X-Payload-Length": len(data), "Content-Length": 0,
             },
             "",
-        )
+        )
         return
     pieces = chunks(html, chunk_chars)
     number, content = 0, next(pieces, None)
@@ -97,7 +97,7 @@ def page_records(
                 "Content-Type": "text/html", "Content-Length": len(data),
             },
             content,
-        )
+        )
         content = following
 
 
@@ -128,7 +128,7 @@ def parse_record(text: str) -> tuple[str | int | bytes | None, ...]:
     return (
         fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), number, fields.get("X-Page-ID"),
         fields["WARC-Type"], fields.get("X-Refers-To-Page"), size, digest or None, None if digest else content,
-    )
+    )
 
 
 def parse_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,7 +169,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return pages.select(
         F.col("page_id").cast("long"), F.col("payload_bytes").cast("long"), "payload_digest", "record_type",
         F.col("refers_to").cast("long"),
-    )
+    )
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

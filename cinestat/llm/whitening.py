@@ -133,7 +133,7 @@ def whiten(rows: DataFrame, components: int = 8) -> DataFrame:
     return turned.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("place")).alias("explained"), F.lit(float(error)).alias("identity_error"),
-    )
+    )
 
 
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

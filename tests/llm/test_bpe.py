@@ -14,7 +14,7 @@ from cinestat.llm import bpe
 FRAGMENTS = [
     "a", "aa", "th", "the", "ing", "é", "É", "İ", "Σ", "ς", "K", "\x1c", "\x85", "​", "　", " ", "\n",
     "'s", "'LL", "12", "½", "</w>", "<|endoftext|>", "<|startoftext|", "😀", "漢字", "ﬁ", "!!", "\x00", "ß", "ǅ", "²",
-]
+]
 
 
 @pytest.fixture(scope="module")

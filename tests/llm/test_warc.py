@@ -14,7 +14,7 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         (1, "http://a/1", None), (2, None, ""), (3, "http://a/3 \r\nX: y", long), (4, "u", long), (2**60 + 1, "u", long), (5, "u", "x" * 99),
         (6, "u", "x" * 99), (7, "u", exact), (8, "u", exact), (8, "u", exact), (None, "u", exact), (9, "u", mark * 60),
         (10, "u", "WARC/1.1\r\n"), (11, "u", "\r\n\r\n"), (12, "u", "\r\n\r\nWARC/1.1"), (13, "u", "y" * 1400), (None, None, None),
-    ]
+    ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     path = tmp_path / "archives"
     warc.write_archives(pages, str(path), chunk_chars=700)
