@@ -215,9 +215,11 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens``, and SHA-256 of the ids and of the decoded text.
 
+    ``with_ids`` adds ``ids``, the token ids themselves as little-endian unsigned 32-bit integers.
+    A null or blank text has no ids. Rows that repeat are encoded each, and an empty table gives no rows.
     Both ways run in one pass, as Spark would otherwise encode each text twice.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -233,6 +235,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
         F.floor(F.octet_length("coded.ids") / 4).alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"),
         F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
+        *([F.col("coded.ids").alias("ids")] if with_ids else []),
     )
 
 

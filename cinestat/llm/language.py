@@ -6,7 +6,6 @@ dictionary is raw text of it, given to zstandard as earlier content.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -20,7 +19,6 @@ from cinestat.llm.common import read_documents
 SAMPLE_DOCS, SAMPLE_CHARS = 150, 800
 #: A smaller relative gap between the best two sizes is too narrow to trust.
 MIN_MARGIN = 0.005
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -59,7 +57,7 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 
 def identify(text: str | None, by_language: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float]:
     """The language whose dictionary makes the whole text smallest, and its lead over the next one."""
-    if not text or not by_language or not LETTER.search(text):
+    if not text or not by_language or not any(map(str.isalpha, text)):
         return "und", 0.0
     data = text.lower().encode("utf-8", "replace")
     sizes = sorted((len(c.compress(data)), lang) for lang, c in by_language)

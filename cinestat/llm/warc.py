@@ -12,6 +12,8 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from cinestat.sources.tables import read_table
 CHUNK_CHARS = 1 << 16
 #: Shorter payloads are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
+#: Records that a task hands on together, so that it never holds a large payload's chunks all at once.
+GROUP_RECORDS = 16
 VERSION, BREAK = "WARC/1.1", "\r\n"
 #: A payload is also cut inside the version mark, which so only ever begins a record.
 MARK = re.compile(r"(?<=WARC/)(?=1\.1)")
@@ -64,11 +68,11 @@ def record(headers: dict[str, object], content: str) -> str:
 
 
 def page_records(
-    page_id: int | None, url: str | None, html: str, refers_to: int | None, chunk_chars: int
+    page_id: int | None, url: str | None, html: str, refers_to: int | None, chunk_chars: int, date: str
 ) -> Iterator[str]:
-    """The records of one page: a revisit, or a response and its continuations."""
+    """The records of one page, archived at ``date``: a revisit, or a response and its continuations."""
     name, running, size = f"<urn:uuid:{uuid.uuid4()}>", hashlib.sha256(), 0
-    common = {"X-Page-ID": page_id, "WARC-Target-URI": re.sub(r"\s", "%20", url) if url else None}
+    common = {"WARC-Date": date, "X-Page-ID": page_id, "WARC-Target-URI": re.sub(r"\s", "%20", url) if url else None}
     if refers_to is not None:
         data = html.encode()
         yield record(
@@ -108,8 +112,10 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS)
         for batch in batches:
             for page_id, url, html, refers_to in zip(*(batch[c].array for c in columns)):
                 ids = [None if pd.isna(i) else int(i) for i in (page_id, refers_to)]
-                yield pd.DataFrame({"value": list(page_records(ids[0], url, html, ids[1], chunk_chars))})
+                for group in batched(page_records(ids[0], url, html, ids[1], chunk_chars, date), GROUP_RECORDS):
+                    yield pd.DataFrame({"value": group})
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     columns = ["page_id", "url", "html", "refers_to"]
     # As strings, ids above 2^53 and nulls can share a column.
     rows = mark_revisits(pages).select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string"))

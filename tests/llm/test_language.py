@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import zlib
+
+from pyspark.sql import functions as F
 
 from cinestat.llm import language
 
@@ -25,6 +28,24 @@ def test_held_out_texts_are_recognised(spark, make_docs):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_held_out_documents_teach_nothing(spark, make_docs, tmp_path):
+    """A language that only held-out documents have is never predicted."""
+    rng = random.Random(9)
+    held = lambda i: zlib.crc32(str(i).encode()) % 4 == 2
+    rows = [(i, " ".join(rng.choice(WORDS["fr" if held(i) else "en"].split()) for _ in range(50))) for i in range(200)]
+    docs = make_docs([*rows, (None, "of the")])
+    marked = docs.withColumn("lang", F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "fr").otherwise("en"))
+    marked.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.held_out, r.lang_pred) for r in language.document_languages(spark, str(tmp_path)).collect()}
+    assert found == {None: (False, "en"), **{i: (held(i), "en") for i, _ in rows}}
+
+
+def test_empty_table(make_docs):
+    docs = make_docs([(1, "x")]).limit(0)
+    assert language.language_dictionaries(docs) == {}
+    assert language.identify_languages(docs, {"fr": b"un"}).count() == 0
+
+
 def test_copies_of_a_text_count_once(spark):
     texts = [f"text number {i}" for i in range(language.SAMPLE_DOCS)]
     rows = [(t, "en") for t in texts] + [(texts[3], "en")] * 1000
@@ -33,7 +54,7 @@ def test_copies_of_a_text_count_once(spark):
 
 
 def test_texts_without_letters_and_without_learning(make_docs, odd_rows):
-    docs = make_docs([(1, None), (2, ""), (3, "12 !? _"), (4, "été")])
+    docs = make_docs([(1, None), (2, ""), (3, "12 !? _"), (4, "été"), (5, "½ ² Ⅷ ①")])
     found = {r.doc_id: (r.lang_pred, r.accepted) for r in language.identify_languages(docs, {"fr": b"un ete"}).collect()}
-    assert found == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("fr", True)}
+    assert found == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("fr", True), 5: ("und", False)}
     assert {r.lang_pred for r in language.identify_languages(make_docs(odd_rows), {}).collect()} == {"und"}

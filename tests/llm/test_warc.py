@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 from pathlib import Path
 
 from cinestat.llm import warc
@@ -31,6 +32,9 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         while text:  # the files are valid for any reader that goes by Content-Length
             head, _, rest = text.partition("\r\n\r\n")
             assert head.startswith("WARC/1.1\r\n")
+            names = [line.split(": ")[0] for line in head.split("\r\n")[1:]]
+            assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= set(names) and len(names) == len(set(names))
+            assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", head)
             size = int(head.rpartition("Content-Length: ")[2].split("\r\n")[0])
             data = rest.encode()
             assert data[size : size + 4] == b"\r\n\r\n"
