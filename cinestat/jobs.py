@@ -11,14 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.operators import activity as T
 from cinestat.operators import analytics as A
 from cinestat.operators import catalog as C
 from cinestat.operators import documents as D
 from cinestat.operators import ingest as I
+from cinestat.operators import mart as W
 from cinestat.operators import quality as Q
 from cinestat.operators import sketches as S
 from cinestat.plans import landing as L
 from cinestat.plans import report as R
+from cinestat.plans import store
+from cinestat.plans.versions import current_version
+from cinestat.session import fresh_dir
 from cinestat.sources.tables import read_table
 
 
@@ -34,6 +39,18 @@ def _users(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.ingest_users(read_table(spark, source_dir, "user_lines"))
 
 
+def _profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.current_profiles(read_table(spark, source_dir, "user_lines"))
+
+
+def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.current_catalog(read_table(spark, source_dir, "movie_lines"))
+
+
+def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.ingest_ratings(read_table(spark, source_dir, "panel_lines"))
+
+
 def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.join_year_ratings(_movies(spark, source_dir), _ratings(spark, source_dir))
 
@@ -264,8 +281,31 @@ def dedupe_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.land_and_read(spark, A.dedupe_ratings(_ratings(spark, source_dir)), "deduped-ratings")
 
 
+def rating_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sittings of every user: ratings at most half an hour apart."""
+    return T.rating_sessions(A.dedupe_ratings(_ratings(spark, source_dir)))
+
+
+def rating_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a movie's ratings surge against the weeks before."""
+    return T.rating_bursts(A.dedupe_ratings(_ratings(spark, source_dir)))
+
+
+def rating_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and means by genre, release decade and gender, with all subtotals."""
+    ratings = A.dedupe_ratings(_ratings(spark, source_dir))
+    return W.rating_subtotals(ratings, _catalog(spark, source_dir), _profiles(spark, source_dir))
+
+
 # --- landing jobs and the report ---------------------------------------------
 
+def build_ratings_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table of ratings with their movie and user, landed and read back."""
+    ratings = A.dedupe_ratings(_ratings(spark, source_dir))
+    wide = W.ratings_mart(ratings, _catalog(spark, source_dir), _profiles(spark, source_dir))
+    return L.land_and_read(spark, wide, "ratings-mart")
+
+
 def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.load_ratings(spark, read_table(spark, source_dir, "rating_lines"))[1]
 
@@ -352,6 +392,15 @@ def import_collections(spark: SparkSession, source_dir: str) -> DataFrame:
     )[1]
 
 
+def sync_movie_collection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored movie collection brought in line with the catalog files, read back after the run."""
+    folder = fresh_dir(spark, "movie-collection")
+    store.sync_movie_collection(
+        spark, folder, read_table(spark, source_dir, "movie_lines"), read_table(spark, source_dir, "movie_docs")
+    )
+    return current_version(spark, folder)
+
+
 # --- estimates ---------------------------------------------------------------
 
 def approx_distinct_raters_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,6 +424,25 @@ def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.held_out_predictions(_ratings(spark, source_dir))
 
 
+def backtest_rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last rating of every panel member beside the prediction of a model that learned from the earlier ones.
+
+    The errors of the model and of the plain mean are landed as the table ``backtest-errors``.
+    """
+    from cinestat.operators import model as M
+
+    predictions, errors = M.backtest(_panel(spark, source_dir))
+    L.land(spark, errors, "backtest-errors")
+    return predictions
+
+
+def segment_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panel members in five segments of like taste."""
+    from cinestat.operators import segments
+
+    return segments.segment_viewers(_panel(spark, source_dir), _catalog(spark, source_dir))
+
+
 # --- recommendations ------------------------------------------------------------
 
 def recommend_movies(spark: SparkSession, source_dir: str) -> DataFrame:

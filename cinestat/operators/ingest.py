@@ -192,13 +192,17 @@ def rejected_users(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_users(lines: DataFrame) -> DataFrame:
-    """Accepted user profiles; zip codes stay text, a bad age becomes NULL."""
+def ingest_users(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Accepted user profiles; zip codes stay text, a bad age becomes NULL.
+
+    ``keep`` names raw columns to carry along.
+    """
     fields = literal_split(F.col("value"), "|")
     return (
-        lines.select(fields.alias("_f"))
+        lines.select(*(keep or []), fields.alias("_f"))
         .where(F.size("_f") >= 5)
         .select(
+            *(keep or []),
             strict_int(F.get(F.col("_f"), 0)).alias("user_id"),
             strict_int(F.get(F.col("_f"), 1)).alias("age"),
             F.get(F.col("_f"), 2).alias("gender"),

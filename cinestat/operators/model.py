@@ -72,13 +72,13 @@ def _with_biases(pairs: DataFrame, mean: Column, movie: DataFrame, user: DataFra
 
 
 def fit_rating_model(train: DataFrame, rank: int = 12, reg: float = 0.5, max_iter: int = 10,
-                     seed: int = 7) -> tuple[ALSModel, tuple[Column, DataFrame, DataFrame]]:
+                     seed: int = 7, shrink: float = 25.0) -> tuple[ALSModel, tuple[Column, DataFrame, DataFrame]]:
     """Fit the offsets, then factors on what the offsets leave unexplained.
 
     Iterations checkpoint to the shared folder to cut the lineage.
     """
     checkpoint_dir(train.sparkSession)
-    biases = rating_biases(train)
+    biases = rating_biases(train, shrink)
     residual = _with_biases(train, *biases).select(
         *PAIR, (F.col("rating") - F.col("_baseline")).cast("float").alias("residual")
     )
@@ -102,6 +102,44 @@ def predict_ratings(model: ALSModel, biases: tuple[Column, DataFrame, DataFrame]
     return scored.select(*pairs.columns, clipped.alias("prediction"))
 
 
+def last_ratings(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split current ratings into (earlier, last): the last one of each user who has several.
+
+    The last has the greatest timestamp, then the greatest movie id. What is left to learn from
+    holds nothing of a user's last pair, so no later knowledge leaks in.
+    """
+    last = current.groupBy("user_id").agg(
+        F.max(F.struct("timestamp", "movie_id", "rating")).alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    held = last.where(F.col("n") > 1).select("user_id", "last.movie_id", "last.rating")
+    return current.join(held, PAIR, "left_anti").select(*PAIR, "rating"), held
+
+
+def backtest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Learn from all but each user's last rating and predict that one.
+
+    Returns the predictions, ``user_id, movie_id, rating, prediction``, and a table of errors with one row
+    each for the model and for always predicting the mean of the ratings learned from: ``method, n_pairs, rmse``.
+    """
+    checkpoint_dir(ratings.sparkSession)
+    current = current_ratings(ratings.where(F.col("rating").between(1, 5))).checkpoint()
+    train, held = (part.checkpoint() for part in last_ratings(current))
+    if held.isEmpty():
+        predictions = held.select(*PAIR, "rating", F.lit(None).cast("double").alias("prediction"))
+    else:
+        model, biases = fit_rating_model(train, rank=8, reg=0.12, max_iter=12, shrink=5.0)
+        predictions = predict_ratings(model, biases, held).select(*PAIR, "rating", "prediction").checkpoint()
+    guesses = F.array(
+        F.struct(F.lit("model").alias("method"), F.col("prediction").alias("guess")),
+        F.struct(F.lit("mean").alias("method"), train.agg(F.avg("rating")).scalar().alias("guess")),
+    )
+    errors = (
+        predictions.select("rating", F.explode(guesses).alias("g")).groupBy("g.method")
+        .agg(F.count(F.lit(1)).alias("n_pairs"), F.sqrt(F.avg(F.pow(F.col("g.guess") - F.col("rating"), 2))).alias("rmse"))
+    )
+    return predictions, errors
+
+
 def held_out_predictions(ratings: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Fit on all but a held-out share of pairs and predict that share.
 

@@ -25,14 +25,17 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
+def normalised(c: Column, upper: bool) -> Column:
+    """A profile field without surrounding white space, in one letter case."""
+    return F.upper(_strip(c)) if upper else F.lower(_strip(c))
+
+
 def avg_rating_by_profile(ratings: DataFrame, users: DataFrame, attribute: str, upper: bool) -> DataFrame:
     """Mean rating per normalised profile attribute (bag join on user id)."""
     per_user = ratings.groupBy("user_id").agg(
         F.sum("rating").cast("bigint").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")
     )
-    norm = _strip(F.col(attribute))
-    norm = F.upper(norm) if upper else F.lower(norm)
-    profiles = users.select("user_id", norm.alias(attribute))
+    profiles = users.select("user_id", normalised(F.col(attribute), upper).alias(attribute))
     return (
         profiles.join(per_user, "user_id")
         .groupBy(attribute)

@@ -10,6 +10,7 @@ LINES = "value STRING, file_name STRING, line_no INT"
 RAW_TABLES = {
     "rating_lines": f"{LINES}, file_time TIMESTAMP",
     "movie_lines": LINES,
+    "panel_lines": LINES,
     "user_lines": LINES,
     "genre_lines": LINES,
     "movie_docs": "value STRING",

@@ -1,21 +1,24 @@
 """Read a folder of delimited text files as lines with their file and position.
 
-Spark's text source yields lines but not their position in the file. The
-position is rebuilt without collecting anything: each scan split reads a
-contiguous run of lines of one file, tagged with the split's start byte.
-``monotonically_increasing_id`` numbers rows in scan order within a task, so
-the index of a line inside its split is its id minus the smallest id of the
-split, and the lines of earlier splits of the same file give the offset. The
-per-split summary holds one row per split, not per line, so it stays small
-even for a very large folder, and the join back to the lines is planned by
-Spark (broadcast while small, sort-merge beyond that).
+Spark's text source yields lines but not their position in the file. The position is rebuilt
+without moving a line: each scan split reads a run of lines of one file, and a line's index in
+its split, plus the lines of the file's earlier splits, is its place. A first pass counts the lines
+of every split. The counts, one row per split, are sent to the tasks of the second pass, for a bounded
+number of splits at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinestat.session import checkpoint_dir
+
+#: Splits whose counts are sent to all tasks together: about 30 MB, and 100 TB of text at 128 MB a split.
+BROADCAST_SPLITS = 800_000
+
 
 def scan_text_folder(
     spark: SparkSession, folder: str, recursive: bool = True, line_sep: str = "\n"
@@ -29,6 +32,7 @@ def scan_text_folder(
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
+    checkpoint_dir(spark)
 
     lines = (
         spark.read.option("lineSep", line_sep)
@@ -47,16 +51,29 @@ def scan_text_folder(
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = lines.join(splits, ["_path", "_block"])
+    # What a row id has to be raised by to become the line number. A split is known by a hash of
+    # its path and start, two numbers that take far less room than a path.
+    key = [F.xxhash64("_path", "_block").alias("_a"), F.hash("_path", "_block").alias("_b")]
+    shifts = splits.select(
+        *key, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first_id") + 1).alias("_shift")
+    ).checkpoint()
+    groups = max(1, -(-shifts.count() // BROADCAST_SPLITS))
+    keyed = lines.select("value", "_path", "_row_id", *key)
+    numbered = reduce(
+        DataFrame.unionAll,
+        [
+            keyed.join(F.broadcast(shifts.where(F.pmod("_a", F.lit(groups)) == i)), ["_a", "_b"])
+            for i in range(groups)
+        ],
+    )
     # Compare path components only: "file:/x", "file:///x" and "hdfs://host/x" all name /x.
     path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     file_name = F.when(
         F.startswith(path_only, F.lit(prefix)),
         F.substring(path_only, len(prefix) + 1, 1 << 30),
     ).otherwise(F.col("_path"))
-    return joined.select(
+    return numbered.select(
         "value",
         F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (F.col("_row_id") - F.col("_first_id") + F.col("_offset") + 1).cast("int").alias("line_no"),
+        (F.col("_row_id") + F.col("_shift")).cast("int").alias("line_no"),
     )

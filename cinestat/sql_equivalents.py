@@ -467,7 +467,91 @@ WHERE NOT (len(f) >= 5 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f
 
 
 # Job name to its SQL equivalent.
+# The tables that the wide ratings table joins: each rating event once, the
+# current catalog row of each movie and the last profile of each user.
+_MART = r"""
+events AS (SELECT DISTINCT user_id, movie_id, rating, "timestamp" FROM ratings),
+catalog AS (
+    SELECT * FROM movies
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY file_name COLLATE "C" DESC, line_no DESC) = 1
+),
+placed_users AS (
+    SELECT TRY_CAST(f[1] AS INTEGER) AS user_id, file_name, line_no,
+           CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age,
+           f[3] AS gender, f[4] AS occupation, f[5] AS zip
+    FROM (SELECT string_split(value, '|') AS f, file_name, line_no FROM user_lines)
+    WHERE len(f) >= 5 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+),
+profiles AS (
+    SELECT * FROM placed_users
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY file_name COLLATE "C" DESC, line_no DESC) = 1
+)"""
+
+BUILD_RATINGS_MART = _with(_RATINGS, _MOVIES, _MART) + """
+SELECT e.user_id, e.movie_id, e.rating, e."timestamp", m.title, m.release, m.genres,
+       u.age, u.gender, u.occupation, u.zip
+FROM events e LEFT JOIN catalog m ON e.movie_id = m.movie_id LEFT JOIN profiles u ON e.user_id = u.user_id"""
+
+RATING_SUBTOTALS = _with(_RATINGS, _MOVIES, _MART) + f"""
+, known AS (
+    SELECT m.genres, CAST(year(m.release) - year(m.release) % 10 AS INTEGER) AS decade, e.rating,
+           upper(regexp_replace(u.gender, '^\\s+|\\s+$', '', 'g')) AS gender
+    FROM events e JOIN catalog m ON e.movie_id = m.movie_id JOIN profiles u ON e.user_id = u.user_id
+)
+SELECT NULL AS genre, decade, gender, COUNT(*)::BIGINT AS n_ratings, {_mean('SUM(rating)', 'COUNT(*)')} AS avg_rating
+FROM known GROUP BY CUBE (decade, gender) HAVING COUNT(*) > 0
+UNION ALL
+SELECT genre, decade, gender, COUNT(*)::BIGINT, {_mean('SUM(rating)', 'COUNT(*)')}
+FROM (SELECT unnest(genres) AS genre, decade, gender, rating FROM known)
+GROUP BY GROUPING SETS ((genre, decade, gender), (genre, decade), (genre, gender), (genre))"""
+
+RATING_SESSIONS = _with(_RATINGS, _MOVIES, _MART) + """
+, marked AS (
+    SELECT *, CASE WHEN "timestamp"::HUGEINT - LAG("timestamp") OVER w <= 1800 THEN 0 ELSE 1 END AS starts
+    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp")
+)
+, numbered AS (
+    SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end,
+       COUNT(*)::BIGINT AS n_ratings, COUNT(DISTINCT movie_id)::BIGINT AS n_movies
+FROM numbered GROUP BY user_id, session"""
+
+RATING_BURSTS = _with(_RATINGS, _MOVIES, _MART) + """
+, daily AS (
+    SELECT movie_id, "timestamp" // 86400 AS day, COUNT(*) AS n
+    FROM events WHERE "timestamp" >= 0 AND "timestamp" < 253402300800 GROUP BY ALL
+)
+, counted AS (
+    SELECT movie_id, day, SUM(n) OVER (w RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS n_week,
+           COALESCE(SUM(n) OVER (w RANGE BETWEEN 34 PRECEDING AND 7 PRECEDING), 0) AS n_before
+    FROM daily WINDOW w AS (PARTITION BY movie_id ORDER BY day)
+)
+SELECT movie_id, DATE '1970-01-01' + day::INTEGER AS day, n_week::BIGINT AS n_week, n_before::BIGINT AS n_before
+FROM counted WHERE n_week >= 20 AND 4 * n_week >= 3 * n_before"""
+
+SYNC_MOVIE_COLLECTION = _with(_RATINGS, _MOVIES, _MART, _STORED_MOVIES) + """
+SELECT (SELECT MIN(_id) FROM stored_movies s WHERE s.movie_id = c.movie_id) AS _id,
+       movie_id, title, release, video_release, imdb_url, genres
+FROM catalog c
+UNION ALL
+SELECT _id, movie_id, title, release, video_release, imdb_url, genres
+FROM stored_movies WHERE movie_id NOT IN (SELECT movie_id FROM catalog)"""
+
+#: Both typed collections after one export; the query that makes its text folders is no job of this library.
+EXPORT_TEXT_TO_STORE = _with(_RATINGS, _MOVIES) + """
+SELECT 'movies' AS collection, movie_id, title, release, video_release, imdb_url, genres,
+       NULL::INTEGER AS user_id, NULL::INTEGER AS rating, NULL::BIGINT AS "timestamp"
+FROM movies
+UNION ALL
+SELECT 'ratings', movie_id, NULL, NULL, NULL, NULL, NULL, user_id, rating, "timestamp" FROM ratings"""
+
 BY_JOB = {
+    "build_ratings_mart": BUILD_RATINGS_MART,
+    "rating_subtotals": RATING_SUBTOTALS,
+    "rating_sessions": RATING_SESSIONS,
+    "rating_bursts": RATING_BURSTS,
+    "sync_movie_collection": SYNC_MOVIE_COLLECTION,
     "ingest_ratings": INGEST_RATINGS,
     "ingest_movies": INGEST_MOVIES,
     "count_ratings": COUNT_RATINGS,

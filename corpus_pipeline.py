@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token counts of the mix, with digests of the ids and of the text decoded from them."""
-    return encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token ids of every document in the mix, with digests of the ids and of the text decoded from them."""
+    return encode_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
