@@ -22,7 +22,7 @@ from cinestat.operators import sketches as S
 from cinestat.plans import landing as L
 from cinestat.plans import report as R
 from cinestat.plans import store
-from cinestat.plans.versions import current_version
+from cinestat.plans.versions import current_version, merge_movies, merge_ratings, table_folder
 from cinestat.session import fresh_dir
 from cinestat.sources.tables import read_table
 
@@ -247,7 +247,10 @@ def rerated_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.current_ratings(_ratings(spark, source_dir))
+    """The table of current ratings after the feed's ratings are merged into it."""
+    folder = table_folder(spark, "current-ratings")
+    merge_ratings(spark, folder, _ratings(spark, source_dir))
+    return current_version(spark, folder)
 
 
 def late_rating_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,8 +275,10 @@ def genre_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_movie_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current row per movie id, merged from catalog and correction files."""
-    return C.current_catalog(read_table(spark, source_dir, "movie_lines"))
+    """The movie table, one current row per movie id, after the catalog files are merged into it."""
+    folder = table_folder(spark, "movies")
+    merge_movies(spark, folder, read_table(spark, source_dir, "movie_lines"))
+    return current_version(spark, folder).select(*I.MOVIE_COLUMNS)
 
 
 def dedupe_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,6 +441,13 @@ def backtest_rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions
 
 
+def similar_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten partners of every rated catalog movie, most similar first."""
+    from cinestat.operators import similar
+
+    return similar.similar_movies(_ratings(spark, source_dir), _catalog(spark, source_dir))
+
+
 def segment_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel members in five segments of like taste."""
     from cinestat.operators import segments

@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.session import finished_folders
+from cinestat.operators.catalog import merge_catalog
+from cinestat.operators.quality import merge_current_ratings
+from cinestat.session import finished_folders, fresh_dir, has_files
+
+#: Prefix of the session settings that name the folders of lasting tables.
+TABLE_CONF = "spark.cinestat.table"
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a lasting table: setting ``spark.cinestat.table.<name>``, or else a new one for this session."""
+    return spark.conf.get(f"{TABLE_CONF}.{name}", None) or fresh_dir(spark, f"table-{name}")
 
 
 def current_version(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -31,6 +41,21 @@ def replace_table(spark: SparkSession, folder: str, rows: DataFrame) -> bool:
     if present is not None and same_rows(present, rows):
         return False
     number = max(finished_folders(spark, folder, "version"), default=-1) + 1
-    # What an interrupted run left under this number was never a version.
-    rows.write.mode("overwrite").parquet(f"{folder}/version={number}")
+    # What an interrupted run left under a number was never a version; it stays, and its number is passed over.
+    while has_files(spark, f"{folder}/version={number}"):
+        number += 1
+    rows.write.parquet(f"{folder}/version={number}")
     return True
+
+
+def merge_ratings(spark: SparkSession, folder: str, batch: DataFrame) -> bool:
+    """Merge a batch of ratings into the table of current ratings in ``folder``; returns whether it changed."""
+    return replace_table(spark, folder, merge_current_ratings(current_version(spark, folder), batch))
+
+
+def merge_movies(spark: SparkSession, folder: str, movie_lines: DataFrame) -> bool:
+    """Merge catalog files into the movie table in ``folder``; returns whether it changed.
+
+    The table keeps the file and line of each movie, so a file that arrives late never undoes a newer one.
+    """
+    return replace_table(spark, folder, merge_catalog(current_version(spark, folder), movie_lines))

@@ -12,7 +12,8 @@ import os
 import pytest
 
 from cinestat.plans import store
-from cinestat.plans.versions import current_version, replace_table
+from cinestat.operators.ingest import ingest_ratings
+from cinestat.plans.versions import current_version, merge_movies, merge_ratings, replace_table
 from cinestat.session import fresh_dir
 from cinestat.sources.collections import Collection, append_documents, configured_collection, read_collection
 
@@ -135,10 +136,27 @@ def test_malformed_document_leaves_the_collection_untouched(spark):
     assert current_version(spark, folder) is None
 
 
-def test_unfinished_version_is_replaced(spark):
+def test_unfinished_version_is_passed_over(spark):
     folder = fresh_dir(spark, "table")
     assert replace_table(spark, folder, spark.range(2))
     spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{folder}/version=1")
     assert current_version(spark, folder).count() == 2
     assert not replace_table(spark, folder, spark.range(2))
     assert replace_table(spark, folder, spark.range(3)) and current_version(spark, folder).count() == 3
+
+
+def test_merging_a_batch_twice_changes_nothing(spark):
+    folder = fresh_dir(spark, "ratings")
+    first, second = (ingest_ratings(lines_of(spark, v)) for v in (["1\t2\t5\t10", "1\t3\t1\t10"], ["1\t2\t4\t20", "1\t3\t5\t9"]))
+    assert merge_ratings(spark, folder, second) and merge_ratings(spark, folder, first)
+    assert not merge_ratings(spark, folder, second) and not merge_ratings(spark, folder, first)
+    assert bag(current_version(spark, folder).collect()) == [(1, 2, 4, 20), (1, 3, 1, 10)]
+
+
+def test_late_catalog_file_does_not_undo_a_newer_one(spark):
+    folder = fresh_dir(spark, "movies")
+    newer = lines_of(spark, [MOVIES[0].replace("flug", "punkt")]).selectExpr("value", "'b.item' AS file_name", "line_no")
+    assert merge_movies(spark, folder, newer)
+    assert merge_movies(spark, folder, lines_of(spark, MOVIES))
+    assert not merge_movies(spark, folder, newer) and not merge_movies(spark, folder, lines_of(spark, MOVIES))
+    assert {r.movie_id: r.title for r in current_version(spark, folder).collect()} == {1: "Höhenpunkt ", 2: ""}
