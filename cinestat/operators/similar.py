@@ -28,7 +28,10 @@ MOST_CELLS, PART_MOVIES = 4096, 2000
 
 def movie_factors(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """``movie_id`` and ``features``, the factors of each rated catalog movie at unit length."""
-    model, _ = fit_rating_model(training_pairs(ratings), rank=8, reg=0.12, shrink=5.0)
+    checkpoint_dir(ratings.sparkSession)
+    # Fitting reads the pairs many times.
+    pairs = training_pairs(ratings).checkpoint()
+    model, _ = fit_rating_model(pairs, rank=8, reg=0.12, shrink=5.0)
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     scaled = model.itemFactors.select(F.col("id").alias("movie_id"), "features", length.alias("length")).where("length > 0")
     unit = scaled.select("movie_id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
