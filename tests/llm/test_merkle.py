@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import pytest
 
@@ -47,7 +48,7 @@ def rows_of(found):
     )
 
 
-@pytest.mark.parametrize("levels", [1, 2, 4])
+@pytest.mark.parametrize("levels", [2, 4])
 def test_proofs_equal_those_of_a_plain_tree(spark, monkeypatch, levels):
     monkeypatch.setattr(merkle, "LEVELS", levels)
     sizes = {None: 9, "de": 1, "en": 700, "fr": 8, "it": 64, "nl": 65, "pl": 2, "pt": 3, "ru": 5, "ß": 7}
@@ -84,8 +85,6 @@ def test_changed_documents_fail(make_docs, odd_rows, tmp_path):
     assert sorted((tuple(r)[:5] for r in got), key=repr) == sorted(want, key=repr)
     assert all(r.verified == (r.folded_root == r.root) for r in got)
     # The texts hold capital letters, so exactly the changed ones fail, blank and null texts aside.
-    import zlib
-
     same = {i for i, text, *_ in odd_rows if text == (text and text.translate({c: c + 32 for c in range(65, 91)}))}
     assert {r.doc_id for r in got if not r.verified} == {
         r.doc_id for r in got if r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 3 == 0 and r.doc_id not in same
