@@ -120,8 +120,8 @@ def plan_of(df) -> str:
 
 def test_plans_reduce_before_they_shuffle(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
-    for job in (jobs.current_ratings, jobs.rerated_pairs):
-        plan = plan_of(job(spark, source))
+    for found in (Q.current_ratings(jobs.ingest_ratings(spark, source)), jobs.rerated_pairs(spark, source)):
+        plan = plan_of(found)
         assert "HashAggregate" in plan and "SortAggregate" not in plan
     # Both sides of the anti join are aggregated, so no movie's ratings travel one by one.
     assert plan_of(jobs.unrated_movies(spark, source)).count("HashAggregate") >= 4

@@ -33,15 +33,20 @@ FILES = {
 }
 
 
-def test_scan_text_folder_keeps_every_line(spark):
+@pytest.mark.parametrize("splits", [800_000, 1])
+def test_scan_text_folder_keeps_every_line(spark, monkeypatch, splits):
+    monkeypatch.setattr("cinestat.sources.text.BROADCAST_SPLITS", splits)
     folder = fresh_dir(spark, "text-test")
     for name, (_, values) in FILES.items():
         os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
             out.write("".join(v + "\n" for v in values))
-    got = bag(scan_text_folder(spark, folder).collect())
+    scanned = scan_text_folder(spark, folder)
     want = bag((v, name, i + 1) for name, (_, values) in FILES.items() for i, v in enumerate(values))
-    assert got == want
+    assert bag(scanned.collect()) == want
+    # Only split counts move, never a line.
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def _land(folder, names):
