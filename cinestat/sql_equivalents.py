@@ -538,14 +538,6 @@ UNION ALL
 SELECT _id, movie_id, title, release, video_release, imdb_url, genres
 FROM stored_movies WHERE movie_id NOT IN (SELECT movie_id FROM catalog)"""
 
-#: Both typed collections after one export; the query that makes its text folders is no job of this library.
-EXPORT_TEXT_TO_STORE = _with(_RATINGS, _MOVIES) + """
-SELECT 'movies' AS collection, movie_id, title, release, video_release, imdb_url, genres,
-       NULL::INTEGER AS user_id, NULL::INTEGER AS rating, NULL::BIGINT AS "timestamp"
-FROM movies
-UNION ALL
-SELECT 'ratings', movie_id, NULL, NULL, NULL, NULL, NULL, user_id, rating, "timestamp" FROM ratings"""
-
 BY_JOB = {
     "build_ratings_mart": BUILD_RATINGS_MART,
     "rating_subtotals": RATING_SUBTOTALS,
