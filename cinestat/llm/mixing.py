@@ -13,6 +13,7 @@ import math
 import random
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from cinestat.session import checkpoint_dir
 
 #: Documents that one flight handles together.
 BLOCK_ROWS = 2048
+#: Documents that the last flight of a source leaves to the landing, besides the two it can't settle.
+LANDING_ROWS = 12
 #: A document is used at most so often.
 MAX_REPEATS = 3
 
@@ -68,22 +71,31 @@ def flight(sizes: list[int], chances: list[float], rng: random.Random) -> list[f
 
 
 def land(sizes: list[int], chances: list[float]) -> list[float]:
-    """Settles the last open documents of a source: the choice nearest to the expected words."""
+    """Settles the last open documents of a source: the choice nearest to the expected words, then documents."""
     left = [i for i, p in enumerate(chances) if 0 < p < 1]
-    wanted = sum(sizes[i] * chances[i] for i in left)
-    options = ([i for k, i in enumerate(left) if mask >> k & 1] for mask in range(1 << len(left)))
-    taken = min(options, key=lambda o: (abs(sum(sizes[i] for i in o) - wanted), len(o)))
-    return [float(i in taken) if i in left else p for i, p in enumerate(chances)]
+    words, taken = np.zeros(1), np.zeros(1)
+    for i in left:
+        words, taken = np.append(words, words + sizes[i]), np.append(taken, taken + 1)
+    missed = np.abs(words - sum(sizes[i] * chances[i] for i in left)).round(6)
+    best = int(np.lexsort((np.abs(taken - sum(chances[i] for i in left)), missed))[0])
+    settled = {i: float(best >> k & 1) for k, i in enumerate(left)}
+    return [settled.get(i, p) for i, p in enumerate(chances)]
 
 
 def block_flight(seed: str) -> Callable[[tuple[int, int], pd.DataFrame], pd.DataFrame]:
-    """The flight of one block, with the landing where the block holds all that a source has open."""
+    """The flight of one block, with the landing where the block holds all that a source has open.
+
+    Such a block keeps its first documents out of the flight, so that the landing has many sums to choose from.
+    """
 
     def fly(key: tuple[int, int], block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["key_a", "key_b"])
-        sizes = block["size"].tolist()
-        chances = flight(sizes, block["chance"].tolist(), random.Random(f"{seed} {key[0]} {key[1]}"))
-        block["chance"] = land(sizes, chances) if block["last"].iloc[0] else chances
+        sizes, chances = block["size"].tolist(), block["chance"].tolist()
+        last = bool(block["last"].iloc[0])
+        aside = LANDING_ROWS if last else 0
+        flown = flight(sizes[aside:], chances[aside:], random.Random(f"{seed} {key[0]} {key[1]}"))
+        chances = chances[:aside] + flown
+        block["chance"] = land(sizes, chances) if last else chances
         return block[["stratum", "key_a", "key_b", "size", "chance"]]
 
     return fly
@@ -99,11 +111,15 @@ def settle(units: DataFrame, seed: int) -> DataFrame:
     columns = "stratum int, key_a long, key_b int, size long, chance double"
     done, turn = None, 0
     while True:
-        counts = units.groupBy("stratum").count().withColumnRenamed("count", "units")
-        blocks = units.join(counts, "stratum").select(
+        # One number per source. A join would deal the units by source, and its blocks would stay in one task.
+        counts = dict(map(tuple, units.groupBy("stratum").count().collect()))
+        if not counts:
+            return units if done is None else done
+        in_source = F.element_at(F.create_map(*[F.lit(x).cast("long") for pair in counts.items() for x in pair]), F.col("stratum").cast("long"))
+        blocks = units.select(
             "stratum", "key_a", "key_b", "size", "chance",
-            F.pmod(F.xxhash64("key_a", "key_b", F.lit(turn)), F.ceil(F.col("units") / BLOCK_ROWS)).alias("block"),
-            (F.col("units") <= BLOCK_ROWS).alias("last"),
+            F.pmod(F.xxhash64("key_a", "key_b", F.lit(turn)), F.ceil(in_source / BLOCK_ROWS)).alias("block"),
+            (in_source <= BLOCK_ROWS).alias("last"),
         )
 
         flown = blocks.groupBy("stratum", "block").applyInPandas(block_flight(f"{seed} {turn}"), columns).checkpoint()
@@ -111,8 +127,6 @@ def settle(units: DataFrame, seed: int) -> DataFrame:
         done = settled if done is None else done.unionByName(settled)
         units = flown.filter("chance not in (0.0, 1.0)")
         turn += 1
-        if units.isEmpty():
-            return done
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | Iterable[float], seed: int = 7) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from cinestat.llm import mixing
 
@@ -33,7 +34,7 @@ def test_sources_come_near_their_targets(make_docs, monkeypatch):
     assert len({tuple(sorted(map(repr, r))) for r in runs}) == 1 and len(runs[0]) == len(rows)
     for source in {r.source for r in runs[0]}:
         own = [r for r in runs[0] if r.source == source]
-        assert sum(r.copies * r.size for r in own) == pytest.approx(own[0].target, abs=95)
+        assert sum(r.copies * r.size for r in own) == pytest.approx(own[0].target, abs=2)
         assert sum(r.size for r in own) == own[0].source_size and max(r.copies for r in own) <= 3
 
 
@@ -47,3 +48,29 @@ def test_mix_repeats_rows_with_all_columns(make_docs, odd_rows):
 def test_empty_and_wordless_tables(make_docs):
     assert mixing.mix_sources(make_docs([(1, "x")]).limit(0), (5, 2, 1)).count() == 0
     assert [r.copies for r in mixing.mix_sources(make_docs([(1, None), (2, "")]), (5, 2, 1)).collect()] == [0, 0]
+
+
+def test_blocks_of_one_source_go_to_several_tasks(make_docs, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 16)
+    fly = mixing.block_flight
+
+    def with_task(seed):
+        inner = fly(seed)
+
+        def note(key, block):
+            block = inner(key, block)
+            block["size"] = TaskContext.get().partitionId()
+            return block
+
+        return note
+
+    monkeypatch.setattr(mixing, "block_flight", with_task)
+    docs = make_docs([(i, f"word {i}") for i in range(900)])
+    open_ = docs.selectExpr("0 as stratum", "doc_id as key_a", "0 as key_b", "2L as size", "0.5D as chance")
+    with_aqe = docs.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    docs.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        seen = mixing.settle(open_, 7).select("size").distinct().collect()
+    finally:
+        docs.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_aqe)
+    assert len(seen) > 1
