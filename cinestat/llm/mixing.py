@@ -23,7 +23,7 @@ from cinestat.session import checkpoint_dir
 
 #: Documents that one flight handles together.
 BLOCK_ROWS = 2048
-#: Documents that the last flight of a source leaves to the landing, besides the two it can't settle.
+#: The smallest documents of a landing, for which every combination is tried.
 LANDING_ROWS = 12
 #: A document is used at most so often.
 MAX_REPEATS = 3
@@ -71,28 +71,38 @@ def flight(sizes: list[int], chances: list[float], rng: random.Random) -> list[f
 
 
 def land(sizes: list[int], chances: list[float]) -> list[float]:
-    """Settles the last open documents of a source: the choice nearest to the expected words, then documents."""
-    left = [i for i, p in enumerate(chances) if 0 < p < 1]
+    """Settles the last open documents of a source so that their words come near what is expected.
+
+    The larger ones are settled first, each so that what is still wanted stays near half of what the
+    rest holds. Of the smallest, the best combination is taken, by words and then by documents.
+    """
+    left = sorted((i for i, p in enumerate(chances) if 0 < p < 1), key=lambda i: (-sizes[i], i))
+    wanted, rest, settled = sum(sizes[i] * chances[i] for i in left), sum(sizes[i] for i in left), {}
+    large, left = left[:-LANDING_ROWS], left[-LANDING_ROWS:]
+    for i in large:
+        rest -= sizes[i]
+        settled[i] = float(abs(wanted - sizes[i] - rest / 2) < abs(wanted - rest / 2))
+        wanted -= settled[i] * sizes[i]
     words, taken = np.zeros(1), np.zeros(1)
     for i in left:
         words, taken = np.append(words, words + sizes[i]), np.append(taken, taken + 1)
-    missed = np.abs(words - sum(sizes[i] * chances[i] for i in left)).round(6)
+    missed = np.abs(words - wanted).round(6)
     best = int(np.lexsort((np.abs(taken - sum(chances[i] for i in left)), missed))[0])
-    settled = {i: float(best >> k & 1) for k, i in enumerate(left)}
+    settled |= {i: float(best >> k & 1) for k, i in enumerate(left)}
     return [settled.get(i, p) for i, p in enumerate(chances)]
 
 
 def block_flight(seed: str) -> Callable[[tuple[int, int], pd.DataFrame], pd.DataFrame]:
     """The flight of one block, with the landing where the block holds all that a source has open.
 
-    Such a block keeps its first documents out of the flight, so that the landing has many sums to choose from.
+    Such a block keeps some documents out of the flight, enough to make up for its largest one if that stays open.
     """
 
     def fly(key: tuple[int, int], block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["key_a", "key_b"])
         sizes, chances = block["size"].tolist(), block["chance"].tolist()
         last = bool(block["last"].iloc[0])
-        aside = LANDING_ROWS if last else 0
+        aside = max(LANDING_ROWS, int(np.searchsorted(np.cumsum(sizes), 2 * max(sizes))) + 1) if last else 0
         flown = flight(sizes[aside:], chances[aside:], random.Random(f"{seed} {key[0]} {key[1]}"))
         chances = chances[:aside] + flown
         block["chance"] = land(sizes, chances) if last else chances

@@ -74,3 +74,12 @@ def test_blocks_of_one_source_go_to_several_tasks(make_docs, monkeypatch):
     finally:
         docs.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_aqe)
     assert len(seen) > 1
+
+
+def test_landing_makes_up_for_one_long_document():
+    rng = random.Random(8)
+    sizes = [5000] + [rng.randint(20, 300) for _ in range(70)]
+    for chance in (0.3, 0.5, 0.76):
+        landed = mixing.land(sizes, [chance] * len(sizes))
+        assert set(landed) <= {0.0, 1.0}
+        assert sum(s * p for s, p in zip(sizes, landed)) == pytest.approx(chance * sum(sizes), abs=5)
