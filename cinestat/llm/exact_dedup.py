@@ -41,14 +41,17 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     sized = plain.select(
         "*", F.length("plain").alias("size"), F.xxhash64(F.left("plain", F.lit(HEAD_CHARS))).alias("head")
     )
+    if digest_all:
+        # The digests are wanted anyway: taken in the scan, they travel in place of the texts.
+        sized = sized.withColumn("text_sha256", F.sha2("plain", 256)).drop("plain").checkpoint()
     # Same length first, then same head; both counts come from one shuffle of small rows.
     heads = sized.groupBy("size", "head").agg(F.count("*").alias("texts"))
     surviving = heads.filter("texts > 1").select("size", "head", F.lit(True).alias("may_repeat"))
     joined = sized.join(surviving, ["size", "head"], "left")
-    read_fully = F.lit(True) if digest_all else F.col("may_repeat")
+    digest = F.col("text_sha256") if digest_all else F.when(F.col("may_repeat"), F.sha2("plain", 256))
     hashed = joined.select(
         "doc_id", "key_a", "key_b", "n_chars", F.coalesce("may_repeat", F.lit(False)).alias("may_repeat"),
-        F.when(read_fully, F.sha2("plain", 256)).alias("text_sha256"),
+        digest.alias("text_sha256"),
     ).checkpoint()
 
     alone = hashed.filter("not may_repeat").select(
