@@ -16,7 +16,7 @@ from cinestat.llm.common import document_key, read_documents
 from cinestat.session import checkpoint_dir
 
 #: A line's occurrences are spread over so many groups by document, so that a very common line isn't one task's work.
-SLICES = 64
+SLICES = 1024
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,9 +53,12 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     first = F.row_number().over(by_document) == 1
     new_document = first | ~F.col("doc_id").eqNullSafe(F.lag("doc_id").over(by_document))
     firsts = runs.withColumn("new_document", new_document).filter("new_document")
-    common = firsts.groupBy("line_a", "line_b").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
-    common = common.filter(F.col("n_docs") >= min_docs).select("line_a", "line_b", "last_id")
-    gone = hashed.join(common, ["line_a", "line_b"]).filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
+    common = firsts.groupBy("line_a", "line_b").agg(
+        F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"), F.collect_set("slice").alias("slices")
+    )
+    # One row for each slice that holds the line, so that its occurrences stay spread in the join.
+    common = common.filter(F.col("n_docs") >= min_docs).select("line_a", "line_b", "last_id", F.explode("slices").alias("slice"))
+    gone = hashed.join(common, ["line_a", "line_b", "slice"]).filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
     bits = gone.groupBy("key_a", "key_b", F.floor(F.col("at") / 64).cast("int").alias("run")).agg(
         F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits")
     )
@@ -63,7 +66,12 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_lines`` before, ``n_dropped`` and the ``kept`` text."""
+    """One row per row of ``docs``: ``doc_id``, ``n_lines`` before, ``n_dropped`` and the ``kept`` text.
+
+    A null or empty text is one empty line, and ``kept`` is empty then. Lines are counted by the
+    distinct ids that hold them; null is an id of its own and counts as the smallest. Rows with the
+    same id keep or lose a line together. An empty table gives no rows.
+    """
     bitmaps = repeated_lines(docs, min_chars, min_docs)
     joined = docs.select("doc_id", "text", *document_key(docs)).join(bitmaps, ["key_a", "key_b"], "left")
     split = joined.select("doc_id", "dropped", text_lines(F.col("text")).alias("lines"))
