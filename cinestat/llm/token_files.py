@@ -19,7 +19,6 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from cinestat.llm.bpe import WHITE, Recent, byte_symbols, tokenizer_file
@@ -33,8 +32,9 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|[\s]
 ENTRIES = 300_000
 #: A segment ends with the document that brings it to so many ids.
 SEGMENT_IDS = 1 << 20
-SEGMENT_COLUMNS = ["part", "segment", "id_bytes", "n_tokens", "doc_ids", "boundaries", "ids"]
-SEGMENT = "part int, segment int, id_bytes int, n_tokens long, doc_ids array<long>, boundaries binary, ids binary"
+SEGMENT_COLUMNS = ["part", "before", "id_bytes", "n_tokens", "doc_ids", "boundaries", "ids"]
+#: ``before`` counts the ids in earlier segments of the same part.
+SEGMENT = "part int, before long, id_bytes int, n_tokens long, doc_ids array<long>, boundaries binary, ids binary"
 
 
 class PieceEncoder:
@@ -100,14 +100,14 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(shared.value)
-        end, part, segment = encoder.pack([end_id]), TaskContext.get().partitionId(), 0
+        end, part, before = encoder.pack([end_id]), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         codes: list[bytes] = []
         size = 0
 
         def finished() -> pd.DataFrame:
             starts = np.cumsum([0, *(len(c) // encoder.width for c in codes)])
-            row = (part, segment, encoder.width, int(starts[-1]), doc_ids, EliasFano.of(starts).to_bytes(), b"".join(codes))
+            row = (part, before, encoder.width, int(starts[-1]), doc_ids, EliasFano.of(starts).to_bytes(), b"".join(codes))
             return pd.DataFrame([row], columns=SEGMENT_COLUMNS)
 
         for batch in batches:
@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
                 size += len(codes[-1]) // encoder.width
                 if size >= SEGMENT_IDS:
                     yield finished()
-                    segment, size, doc_ids, codes = segment + 1, 0, [], []
+                    before, size, doc_ids, codes = before + size, 0, [], []
         if codes:
             yield finished()
 
@@ -127,19 +127,16 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The segments of token files with ``base``, the number of ids in all segments before."""
+    """The segments of token files with ``base``, the number of ids in all segments before.
+
+    Segments stay where they are read: only one offset for each part is sent to them.
+    """
     segments = spark.read.schema(SEGMENT).parquet(path)
-    sizes = segments.select("part", "segment", "n_tokens")
     # One row for each task that wrote files: Spark's driver already knows as many.
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens")).collect()
-    bases = np.cumsum([0, *(n for _, n in sorted(map(tuple, parts)))]).tolist()
-    offsets = spark.createDataFrame(
-        [(part, base) for part, base in zip(sorted(p for p, _ in parts), bases)], "part int, part_base long"
-    )
-    earlier = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sizes.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).join(offsets, "part")
-    placed = placed.select("part", "segment", (F.col("part_base") + F.col("before")).alias("base"))
-    return segments.join(placed, ["part", "segment"])
+    parts = sorted(map(tuple, segments.groupBy("part").agg(F.sum("n_tokens")).collect()))
+    bases = np.cumsum([0, *(n for _, n in parts)]).tolist()
+    offsets = spark.createDataFrame([(part, base) for (part, _), base in zip(parts, bases)], "part int, part_base long")
+    return segments.join(F.broadcast(offsets), "part").withColumn("base", F.col("part_base") + F.col("before"))
 
 
 def documents_in(segments: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def test_files_give_back_every_document_in_order(spark, make_docs, odd_rows, tmp
     assert ids == sorted(ids)
 
 
+def test_ids_are_read_without_a_shuffle(spark, make_docs, tmp_path):
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(make_docs([(1, "x"), (2, "y z")]), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    plan = token_files.documents_in(token_files.read_token_files(spark, path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_empty_table(spark, make_docs, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(make_docs([(1, "x")]).limit(0), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
