@@ -57,28 +57,26 @@ class PieceEncoder:
         self.symbols = dict(enumerate(byte_symbols()))
         self.model = self.tokenizer.model
         self.words = Recent(self.encode_word, ENTRIES)
-        # Ids by piece; the older table holds what was in use before the last change.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.pieces = Recent(self.encode_piece, ENTRIES)
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return b"".join([i.to_bytes(self.width, "little") for i in ids])
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self.known) > ENTRIES:
-            self.known, self.older = {}, self.known
-        pieces = self.pattern.findall(text)
-        for piece in set(pieces).difference(self.known):
-            self.known[piece] = self.older.get(piece) or self.encode_piece(piece)
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
     def encode_piece(self, piece: str) -> bytes:
+        if piece.removeprefix(" ").isalpha():
+            return self.words[piece]
         return b"".join(map(self.words.__getitem__, self.word_pattern.findall(piece)))
 
     def encode_word(self, word: str) -> bytes:
-        symbols = word.encode().decode("latin-1").translate(self.symbols)
+        if word.isascii() and word.isprintable():
+            symbols = word.replace(" ", self.symbols[ord(" ")])
+        else:
+            symbols = word.encode().decode("latin-1").translate(self.symbols)
         return self.pack([token.id for token in self.model.tokenize(symbols)])
 
 
