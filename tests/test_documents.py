@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators import documents as D
-from cinestat.plans.landing import export_target, migrate_movie_collection
+from cinestat.plans.landing import export_collections, export_target, migrate_movie_collection
 from cinestat.session import fresh_dir
 from cinestat.sources.documents import read_documents, write_documents
 
@@ -144,3 +144,11 @@ def test_writer_options_come_from_a_file(spark, tmp_path):
         assert export_target(spark, "movies")[2] == {"connection.uri": "store://user:word@host"}
     finally:
         spark.conf.unset(name)
+
+
+def test_export_without_targets_runs_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    movies = docs(spark, ["1|H|05-Mar-1987||u|" + "|".join(["0"] * 19)])
+    with pytest.warns(UserWarning, match="no target"):
+        counts = export_collections(spark, movies, docs(spark, ["1\t1\t5\t100", "1\t2\t5\t100"])).collect()
+    assert {r.collection: r.n_documents for r in counts} == {"movies": 1, "ratings": 2}
