@@ -160,3 +160,11 @@ def test_late_catalog_file_does_not_undo_a_newer_one(spark):
     assert merge_movies(spark, folder, lines_of(spark, MOVIES))
     assert not merge_movies(spark, folder, newer) and not merge_movies(spark, folder, lines_of(spark, MOVIES))
     assert {r.movie_id: r.title for r in current_version(spark, folder).collect()} == {1: "Höhenpunkt ", 2: ""}
+
+
+def test_collections_without_targets_work_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    with pytest.warns(UserWarning, match="no target"):
+        collection = configured_collection(spark, "ratings")
+    append_documents(spark.range(3), collection)
+    assert read_collection(spark, collection, "id BIGINT").count() == 3
