@@ -152,3 +152,10 @@ def test_export_without_targets_runs_on_a_cluster(spark, monkeypatch):
     with pytest.warns(UserWarning, match="no target"):
         counts = export_collections(spark, movies, docs(spark, ["1\t1\t5\t100", "1\t2\t5\t100"])).collect()
     assert {r.collection: r.n_documents for r in counts} == {"movies": 1, "ratings": 2}
+
+
+def test_migration_without_a_target_runs_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    stored = docs(spark, ['{"_id":{"$oid":"%s"},"movie_id":1,"title":"A","genres":["Children"]}' % OID])
+    with pytest.warns(UserWarning, match="no target"):
+        assert migrate_movie_collection(spark, stored).first().genres == ["Children's"]
