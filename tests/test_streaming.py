@@ -16,6 +16,7 @@ import pytest
 
 from cinestat.operators import ingest as I
 from cinestat.operators.documents import ratings_to_documents
+from cinestat.plans.landing import export_target
 from cinestat.session import finished_folders, fresh_dir
 from cinestat.sources.documents import read_documents, write_documents
 from cinestat.sources.text import scan_text_folder
@@ -151,3 +152,12 @@ def test_batch_and_streamed_exports_share_a_target(spark):
     _two_runs(spark, lambda feed: S.export_stream(feed, target, ckpt))
     write_documents(docs, target)
     assert read_documents(spark, target).count() == 3 * docs.count()
+
+
+def test_streamed_export_without_a_target_runs_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    with pytest.warns(UserWarning, match="no target"):
+        target, fmt, options = export_target(spark, "ratings")
+    checkpoint = fresh_dir(spark, "unnamed-ckpt")
+    _two_runs(spark, lambda feed: S.export_stream(feed, target, checkpoint, fmt, options))
+    assert read_documents(spark, target, fmt, options).count() == I.ingest_ratings(_feed_table(spark)).count()
