@@ -5,7 +5,8 @@ makes the signature. An empty bin borrows from a random full one, always in the
 Groups of bins are bands, and documents that agree in a band share a bucket. A bucket is a
 star: its members are compared with its centre only, on their full sets. Members that this leaves
 outside the bucket's main component are centres in their turn; a short sketch of each set first rules out
-most of these pairs. If they are very many, the bucket is split by the other bands of its members.
+most of these pairs. If they are very many, the bucket is split by the other bands of its members. What
+such splits could miss is found by the rarest shingles: two sets that overlap enough share one of them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestat.llm.common import read_documents
@@ -33,8 +34,12 @@ MOST_APART = 1024
 SKETCH_BITS = 1024
 #: Members of a star that one task compares with its centre.
 STAR_ROWS = 1000
+#: Parts in which the sets with a common shingle are joined with its count.
+SLICES = 256
 #: Documents that a task works on together.
 BATCH_ROWS = 256
+#: What tells whether two rows can overlap enough, without their sets.
+TRAITS = ["row", "n_shingles", "bits", "sketch"]
 
 
 def mixed_hash(state: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -163,23 +168,78 @@ def differing_bits(column: str, numbers: int) -> Column:
     return sum((F.bit_count(one.bitwiseXOR(other)) for one, other in pairs), F.lit(0))
 
 
+def can_overlap(percent: int) -> Column:
+    """Whether two rows' sketches leave it possible that their sets overlap enough; a pair that does is never ruled out."""
+    unshared = (100 + percent) * differing_bits("sketch", SKETCH_BITS // 64)
+    return unshared <= (100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles"))
+
+
 def alike(percent: int) -> Column:
-    """Whether two rows' sketches and bits leave it possible that their sets overlap enough.
+    """As :func:`can_overlap`, and the rows' bits make it likely too.
 
-    The sketches never rule out a pair that does, but say little about long texts. For the bits, the bar is
-    five standard deviations below what is expected at the limit.
+    The sketches say little about long texts. For the bits, the bar is five standard deviations below what is
+    expected at the limit.
     """
-    unshared = (100 + percent) * differing_bits("sketch", SKETCH_BITS // 64)
     expected = (1 - percent / 100) / 2
     most = BINS * expected + 5 * (BINS * expected * (1 - expected)) ** 0.5
-    return (unshared <= (100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles"))) & (differing_bits("bits", 2) <= most)
+    return can_overlap(percent) & (differing_bits("bits", 2) <= most)
+
+
+def mixed_buckets(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their traits.
+
+    Each has its ``root``, the ``main`` one of its bucket, the number of members ``apart`` from that, and
+    the number of ``parts`` in which the bucket is compared.
+    """
+    placed = members.join(connected_components(links), F.col("row") == F.col("node"), "left")
+    placed = placed.select(*members.columns, F.coalesce("root", "row").alias("root"))
+    parts = placed.groupBy("bucket", "root").count()
+    mixed = parts.groupBy("bucket").agg(F.sum("count").alias("members"), F.max(F.struct("count", "root")).alias("main"))
+    mixed = mixed.select(
+        "bucket", F.col("main.root").alias("main"), (F.col("members") - F.col("main.count")).alias("apart"),
+        F.ceil(F.col("members") / STAR_ROWS).alias("parts"),
+    )
+    return placed.join(mixed.filter("apart > 0"), "bucket").join(sets.select(*TRAITS), "row").checkpoint()
+
+
+def pairs_apart(mixed: DataFrame, possible: Column) -> DataFrame:
+    """The ``possible`` pairs ``a, b`` of different components in each bucket.
+
+    The members outside a bucket's main component go to all parts of the bucket.
+    """
+    others = mixed.select("bucket", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part"), "root", "main", *TRAITS)
+    apart = mixed.filter("root != main").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        *[F.col(c).alias(f"other_{c}") for c in ("root", *TRAITS)],
+    )
+    once = (F.col("root") == F.col("main")) | (F.col("row") < F.col("other_row"))
+    pairs = others.join(apart, ["bucket", "part"]).filter((F.col("root") != F.col("other_root")) & once & possible)
+    return pairs.select(F.col("other_row").alias("a"), F.col("row").alias("b"))
+
+
+def rare_shingles(full_sets: DataFrame, percent: int) -> DataFrame:
+    """``row, bucket``: the rarest shingles of each set, one more than it can have unshared in an overlap that is enough.
+
+    Two sets that overlap enough therefore have one of these in common, whatever else they hold.
+    """
+    slice_ = F.pmod(F.xxhash64("row"), F.lit(SLICES)).alias("slice")
+    shingles = full_sets.select("row", "n_shingles", slice_, F.explode(F.array_distinct("hashes")).alias("bucket"))
+    # Counted by slice first, so that no task gets all sets with a common shingle.
+    counts = shingles.groupBy("bucket", "slice").count().groupBy("bucket").agg(
+        F.sum("count").alias("total"), F.collect_list("slice").alias("slices")
+    )
+    counts = counts.select("bucket", "total", F.explode("slices").alias("slice"))
+    rarest_first = Window.partitionBy("row").orderBy("total", "bucket")
+    ranked = shingles.join(counts, ["bucket", "slice"]).withColumn("place", F.row_number().over(rarest_first))
+    # In whole numbers: places up to n - ceil(n * percent / 100) + 1.
+    return ranked.filter(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n_shingles")).select("row", "bucket")
 
 
 def near_links(marked: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all ``nodes``, rows of ``marked`` with distinct sets, that overlap enough."""
-    traits = ["row", "n_shingles", "bits", "sketch"]
-    sets = marked.select("bands", *traits).join(nodes, F.col("row") == F.col("node"), "left_semi").checkpoint()
-    members, full_sets, links = sets.select("row", F.posexplode("bands").alias("band", "bucket")), None, None
+    sets = marked.select("bands", *TRAITS).join(nodes, F.col("row") == F.col("node"), "left_semi").checkpoint()
+    members = sets.select("row", F.posexplode("bands").alias("band", "bucket"))
+    full_sets, links, crowded = None, None, None
     while True:
         centres = members.groupBy("bucket").agg(F.min("row").alias("a"), F.max("row").alias("last")).filter("a < last")
         shared = members.join(centres.select("bucket", "a"), "bucket").checkpoint()
@@ -189,31 +249,23 @@ def near_links(marked: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             full_sets = marked.select("row", "n_shingles", "hashes").join(wanted, "row", "left_semi").checkpoint()
         found = confirmed(shared.filter("row != a").select("a", F.col("row").alias("b")), full_sets, percent)
         links = found if links is None else links.unionByName(found)
-        placed = shared.join(connected_components(links), F.col("row") == F.col("node"), "left")
-        placed = placed.select("bucket", "band", "row", F.coalesce("root", "row").alias("root"))
-        parts = placed.groupBy("bucket", "root").count()
-        mixed = parts.groupBy("bucket").agg(F.sum("count").alias("members"), F.max(F.struct("count", "root")).alias("main"))
-        mixed = mixed.select(
-            "bucket", F.col("main.root").alias("main"), (F.col("members") - F.col("main.count")).alias("apart"),
-            F.ceil(F.col("members") / STAR_ROWS).alias("parts"),
-        )
-        open_ = placed.join(mixed.filter("apart > 0"), "bucket").join(sets.select(*traits), "row").checkpoint()
-        # The members outside a bucket's main component are few: each goes to all parts of the bucket.
-        few = open_.filter(F.col("apart") <= MOST_APART)
-        others = few.select("bucket", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part"), "root", "main", *traits)
-        apart = few.filter("root != main").select(
-            "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-            *[F.col(c).alias(f"other_{c}") for c in ("root", *traits)],
-        )
-        once = (F.col("root") == F.col("main")) | (F.col("row") < F.col("other_row"))
-        pairs = others.join(apart, ["bucket", "part"]).filter((F.col("root") != F.col("other_root")) & once & alike(percent))
-        links = links.unionByName(confirmed(pairs.select(F.col("other_row").alias("a"), F.col("row").alias("b")), full_sets, percent))
-        large = open_.filter(F.col("apart") > MOST_APART).select("row", "bucket", "band")
+        mixed = mixed_buckets(shared.select("bucket", "band", "row"), links, sets)
+        few = mixed.filter(F.col("apart") <= MOST_APART)
+        links = links.unionByName(confirmed(pairs_apart(few, alike(percent)), full_sets, percent))
+        large = mixed.filter(F.col("apart") > MOST_APART).select("row", "bucket", "band")
         if large.isEmpty():
-            return links
+            break
+        if crowded is None:
+            crowded = large.select("row").distinct()
         # Later bands only, so that every set of bands makes one bucket.
         split = large.join(sets, "row").select("row", "bucket", "band", F.posexplode("bands").alias("next", "key")).filter("next > band")
         members = split.select("row", F.col("next").alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
+    if crowded is None:
+        return links
+    # Two members of a large bucket may share no other band.
+    rare = rare_shingles(full_sets.join(crowded, "row", "left_semi"), percent)
+    rest = pairs_apart(mixed_buckets(rare, links, sets), can_overlap(percent))
+    return links.unionByName(confirmed(rest, full_sets, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

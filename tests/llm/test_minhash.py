@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinestat.llm import minhash
 
@@ -62,6 +63,20 @@ def test_components_equal_those_of_all_pairs(make_docs, families, monkeypatch, m
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_large_bucket_keeps_links_of_texts_that_share_no_other_band(make_docs, monkeypatch):
+    monkeypatch.setattr(minhash, "MOST_APART", 4)
+    rng = random.Random(5)
+    texts = [[f"w{rng.randrange(5000)}" for _ in range(60)] for _ in range(40)]
+    # Each text once more, with other words at its end.
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + [t[:-3] + ["x", "y", "z"] for t in texts])]
+    marked = minhash.shingle_sets(make_docs(rows), 4)
+    one_shared = F.transform("bands", lambda key, i: F.when(i == 0, F.lit(0).cast("long")).otherwise(F.xxhash64("row", i)))
+    marked = marked.withColumn("bands", one_shared).checkpoint()
+    links = minhash.near_links(marked, marked.select(F.col("row").alias("node")), 80)
+    ids = {r.row: r.doc_id for r in marked.select("row", "doc_id").collect()}
+    assert {tuple(sorted((ids[r.a], ids[r.b]))) for r in links.collect()} == {(i, i + 40) for i in range(40)}
+
+
 def test_odd_rows(make_docs, odd_rows):
     found = minhash.near_duplicates(make_docs(odd_rows), shingle=4).collect()
     # Blank texts are linked with nothing; those without an id have no component name either.
