@@ -46,7 +46,10 @@ def cell_centres(factors: DataFrame) -> np.ndarray:
         return np.zeros((1, 1))
     share = F.pmod(F.xxhash64("movie_id"), F.lit(1_000_000)) < F.lit(1e6 * SAMPLE_MOVIES / movies)
     points = factors.where(share).select(array_to_vector("features").alias("features"))
-    return np.array(KMeans(k=cells, maxIter=15, seed=3).fit(points).clusterCenters())
+    # The row solver would send the distances between all pairs of centres to the driver at every step.
+    # Small blocks, since a block takes a distance to every centre for each of its points.
+    model = KMeans(k=cells, maxIter=15, seed=3, solver="block", maxBlockSizeInMB=0.05).fit(points)
+    return np.array(model.clusterCenters())
 
 
 def nearest_movies(factors: DataFrame, partners: int = 10) -> DataFrame:

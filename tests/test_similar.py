@@ -35,6 +35,20 @@ def test_nine_of_ten_nearest_movies_are_found(spark, monkeypatch, part_movies):
     assert len(want & set(zip(found.movie_id, found.similar_movie_id))) >= 0.9 * len(want)
 
 
+def test_distances_between_centres_stay_off_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(similar, "CELL_MOVIES", 8)
+    vectors = np.random.default_rng(5).standard_normal((3200, 8))
+    spark.sparkContext.setJobGroup("cells", "fit the cells")
+    try:
+        assert similar.cell_centres(table(spark, vectors)).shape == (400, 8)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("cells") for s in tracker.getJobInfo(job).stageIds}
+    # Spark takes such distances in one task per centre.
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 100
+
+
 def test_small_catalog_is_compared_whole(spark):
     vectors = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 0.0]])
     found = similar.nearest_movies(table(spark, vectors), partners=2).orderBy("movie_id", "position").collect()
