@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 SESSION_GAP = 1800
 #: Time lines are first cut into slots of so many seconds.
 SLOT_SECONDS = 86_400
+#: Ratings that one task sorts and groups into sessions, about; it takes several hundred bytes of memory for each.
+TASK_RATINGS = 400_000
 
 
 def _follows(earlier: Column, later: Column, gap: int) -> Column:
@@ -26,9 +28,13 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     A rating more than ``gap`` seconds after the user's previous one starts a session. Starts are found
     within each day first. Only a day's first, last and last starting time go on to the second step, which
     tells how sessions run on over midnight; it reads one row per user and day, not per rating.
+
+    Tasks get a fixed number of ratings, about, so that more ratings make more tasks and not larger ones.
+    ``ratings`` is counted for that before it is read, so it had better be a written table than a long plan.
     """
+    tasks = ratings.count() // TASK_RATINGS + 1
     slot = F.call_function("div", F.col("timestamp"), F.lit(SLOT_SECONDS).cast("bigint"))
-    times = ratings.select("user_id", "movie_id", "timestamp", slot.alias("slot"))
+    times = ratings.select("user_id", "movie_id", "timestamp", slot.alias("slot")).repartition(tasks, "user_id", "slot")
     in_slot = Window.partitionBy("user_id", "slot").orderBy("timestamp")
     before = F.lag("timestamp").over(in_slot)
     starts = F.when(before.isNotNull() & ~_follows(before, F.col("timestamp"), gap), F.col("timestamp"))
@@ -41,7 +47,7 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
     slots = parts.groupBy("user_id", "slot").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.max("start").alias("last_start")
-    )
+    ).repartition(tasks, "user_id")
     by_user = Window.partitionBy("user_id").orderBy("slot")
     runs_on = F.coalesce(_follows(F.lag("last").over(by_user), F.col("first"), gap), F.lit(False))
     slots = slots.withColumn("head", F.when(~runs_on, F.col("first")))
@@ -50,7 +56,9 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     heads = slots.select("user_id", "slot", F.coalesce("head", open_since).alias("head"))
     return (
         parts.join(heads, ["user_id", "slot"])
-        .groupBy("user_id", F.coalesce("start", "head").alias("session_start"), "movie_id")
+        .select("user_id", F.coalesce("start", "head").alias("session_start"), "movie_id", "last", "n")
+        .repartition(tasks, "user_id", "session_start", "movie_id")
+        .groupBy("user_id", "session_start", "movie_id")
         .agg(F.max("last").alias("last"), F.sum("n").alias("n"))
         .groupBy("user_id", "session_start")
         .agg(F.max("last").alias("session_end"), F.sum("n").alias("n_ratings"), F.count("*").alias("n_movies"))

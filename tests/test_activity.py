@@ -33,6 +33,21 @@ def test_sessions_equal_a_plain_grouping(spark):
     assert bag(found.collect()) == bag(want)
 
 
+def test_more_ratings_make_more_session_tasks(spark, monkeypatch):
+    monkeypatch.setattr(activity, "TASK_RATINGS", 100)
+    ratings = spark.range(3000).selectExpr(
+        "CAST(id % 50 AS INT) AS user_id", "CAST(id AS INT) AS movie_id", "3 AS rating", "id * 7000 AS timestamp"
+    )
+    spark.sparkContext.setJobGroup("sessions", "find the sessions")
+    try:
+        assert len(activity.rating_sessions(ratings).collect()) == 3000
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("sessions") for s in tracker.getJobInfo(job).stageIds}
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == 31
+
+
 def test_planted_burst_is_found(spark):
     day = 86_400
     quiet = [(u, 1, 3, d * day) for d in range(200, 260) for u in range(2)]
