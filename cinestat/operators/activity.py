@@ -22,46 +22,78 @@ def _follows(earlier: Column, later: Column, gap: int) -> Column:
     return F.coalesce(F.try_subtract(later, earlier) <= gap, F.lit(False))
 
 
+def _slot(time: Column) -> Column:
+    return F.call_function("div", time, F.lit(SLOT_SECONDS).cast("bigint"))
+
+
+def _over_midnight(sittings: DataFrame, gap: int, tasks: int) -> DataFrame:
+    """One row per session and movie, from ratings with the ``start`` of their sitting in a day, where sittings may run on."""
+    parts = (
+        sittings.select("user_id", "start", "movie_id", "timestamp")
+        .repartition(tasks, "user_id", "start")
+        .groupBy("user_id", "start", "movie_id")
+        .agg(F.max("timestamp").alias("last"), F.count("*").alias("n"))
+    )
+    by_user = Window.partitionBy("user_id").orderBy("start")
+    runs_on = _follows(F.lag("last").over(by_user), F.col("start"), gap)
+    # One row per sitting is enough to tell which ones run on, so a user's ratings needn't be in one task.
+    heads = (
+        parts.groupBy("user_id", "start").agg(F.max("last").alias("last"))
+        .repartition(tasks, "user_id")
+        .withColumn("head", F.when(~runs_on, F.col("start")))
+        .select("user_id", "start", F.max("head").over(by_user).alias("session_start"))
+    )
+    return (
+        # Every part has a head. A left join adds no test for nulls to one side, so both sides can share one shuffle.
+        parts.join(heads, ["user_id", "start"], "left")
+        .repartition(tasks, "user_id", "session_start", "movie_id")
+        .groupBy("user_id", "session_start", "movie_id")
+        .agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+        .select("user_id", _slot(F.col("session_start")).alias("slot"), "session_start", "last", "n", F.lit(1).alias("new_movie"))
+        .repartition(tasks, "user_id", "slot")
+    )
+
+
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session: ``user_id, session_start, session_end, n_ratings, n_movies``.
 
-    A rating more than ``gap`` seconds after the user's previous one starts a session. Starts are found
-    within each day first. Only a day's first, last and last starting time go on to the second step, which
-    tells how sessions run on over midnight; it reads one row per user and day, not per rating.
+    A rating more than ``gap`` seconds after the user's previous one starts a session. Ratings are first cut
+    into sittings within each day. A sitting further than ``gap`` from the other days is a whole session and is
+    counted where it is. Only the ratings of the others are shuffled again, to join sittings over midnight.
+    Ratings without a user or time take no part.
 
     Tasks get a fixed number of ratings, about, so that more ratings make more tasks and not larger ones.
     ``ratings`` is counted for that before it is read, so it had better be a written table than a long plan.
     """
     tasks = ratings.count() // TASK_RATINGS + 1
-    slot = F.call_function("div", F.col("timestamp"), F.lit(SLOT_SECONDS).cast("bigint"))
-    times = ratings.select("user_id", "movie_id", "timestamp", slot.alias("slot")).repartition(tasks, "user_id", "slot")
+    times = (
+        ratings.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("user_id", "movie_id", "timestamp", _slot(F.col("timestamp")).alias("slot"))
+        .repartition(tasks, "user_id", "slot")
+    )
     in_slot = Window.partitionBy("user_id", "slot").orderBy("timestamp")
-    before = F.lag("timestamp").over(in_slot)
-    starts = F.when(before.isNotNull() & ~_follows(before, F.col("timestamp"), gap), F.col("timestamp"))
     so_far = in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # Null up to the first pause of the day: these ratings may belong to an earlier day's session.
-    local = times.withColumn("start", starts).withColumn("start", F.max("start").over(so_far))
-    # Few rows are left of one sitting, and its movies stay countable across midnight.
-    parts = local.groupBy("user_id", "slot", "start", "movie_id").agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n")
+    whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = F.when(~_follows(F.lag("timestamp").over(in_slot), F.col("timestamp"), gap), F.col("timestamp"))
+    sittings = times.select("*", starts.alias("starts"), F.max("timestamp").over(whole).alias("slot_end")).select(
+        "user_id", "movie_id", "timestamp", "slot", "slot_end",
+        F.max("starts").over(so_far).alias("start"), F.max("starts").over(whole).alias("last_start"),
     )
-    slots = parts.groupBy("user_id", "slot").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.max("start").alias("last_start")
-    ).repartition(tasks, "user_id")
-    by_user = Window.partitionBy("user_id").orderBy("slot")
-    runs_on = F.coalesce(_follows(F.lag("last").over(by_user), F.col("first"), gap), F.lit(False))
-    slots = slots.withColumn("head", F.when(~runs_on, F.col("first")))
-    # The session open at the end of a day began at its last start, or else where the day's first session did.
-    open_since = F.last(F.coalesce("last_start", "head"), ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1))
-    heads = slots.select("user_id", "slot", F.coalesce("head", open_since).alias("head"))
+    # Nothing of another day is near if the time a gap earlier or later is still of this day.
+    after_other = _slot(F.try_subtract("start", F.lit(gap))) == F.col("slot")
+    before_other = (F.col("start") < F.col("last_start")) | (_slot(F.try_add("slot_end", F.lit(gap))) == F.col("slot"))
+    alone = F.coalesce(after_other & before_other, F.lit(False))
+    of_movie = Window.partitionBy("user_id", "slot", "start", "movie_id").orderBy("timestamp")
+    within = sittings.filter(alone).select(
+        "user_id", "slot", F.col("start").alias("session_start"), F.col("timestamp").alias("last"), F.lit(1).alias("n"),
+        (F.row_number().over(of_movie) == 1).cast("int").alias("new_movie"),
+    )
+    # Both are dealt by user and day, so that they are counted together without another shuffle.
     return (
-        parts.join(heads, ["user_id", "slot"])
-        .select("user_id", F.coalesce("start", "head").alias("session_start"), "movie_id", "last", "n")
-        .repartition(tasks, "user_id", "session_start", "movie_id")
-        .groupBy("user_id", "session_start", "movie_id")
-        .agg(F.max("last").alias("last"), F.sum("n").alias("n"))
-        .groupBy("user_id", "session_start")
-        .agg(F.max("last").alias("session_end"), F.sum("n").alias("n_ratings"), F.count("*").alias("n_movies"))
+        within.unionByName(_over_midnight(sittings.filter(~alone), gap, tasks))
+        .groupBy("user_id", "slot", "session_start")
+        .agg(F.max("last").alias("session_end"), F.sum("n").alias("n_ratings"), F.sum("new_movie").alias("n_movies"))
+        .drop("slot")
     )
 
 

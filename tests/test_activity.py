@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cinestat.operators import activity, model, segments
 
 from row_bags import bag
+from shuffles import shuffled_rows
 
 SCHEMA = "user_id INT, movie_id INT, rating INT, timestamp BIGINT"
 
@@ -48,6 +49,26 @@ def test_more_ratings_make_more_session_tasks(spark, monkeypatch):
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == 31
 
 
+def test_sessions_within_a_day_are_shuffled_once(spark):
+    # A sitting at noon on every day; only user 0 also rates through one midnight.
+    noon = spark.range(2000).selectExpr("CAST(id % 20 AS INT) AS user_id", "CAST(id AS INT) AS movie_id", "3 AS rating",
+                                        "id % 100 * 86400 + 43200 + id % 7 AS timestamp")
+    midnight = spark.createDataFrame([(0, m, 3, 86_400 * 200 + 600 * m) for m in range(-3, 4)], SCHEMA)
+    found = activity.rating_sessions(noon.unionByName(midnight))
+    assert (0, 86_400 * 200 - 1800, 86_400 * 200 + 1800, 7, 7) in bag(found.collect())
+    assert 2007 <= shuffled_rows(found) < 2100
+
+
+def test_sessions_of_odd_rows(spark):
+    # Ratings without a user or time take no part, no movie counts as one movie, and equal rows all count.
+    rows = [(None, 1, 3, 50_000), (1, 1, 3, None), (None, None, None, None)]
+    for start in (50_000, 86_390):
+        rows += [(1, None, 3, start), (1, None, 4, start + 20), (1, 2, None, start + 20), (1, 2, None, start + 20)]
+    found = activity.rating_sessions(spark.createDataFrame(rows, SCHEMA))
+    assert bag(found.collect()) == bag([(1, 50_000, 50_020, 4, 2), (1, 86_390, 86_410, 4, 2)])
+    assert activity.rating_sessions(spark.createDataFrame(rows[:3], SCHEMA)).collect() == []
+
+
 def test_planted_burst_is_found(spark):
     day = 86_400
     quiet = [(u, 1, 3, d * day) for d in range(200, 260) for u in range(2)]
