@@ -110,8 +110,10 @@ def rating_bursts(ratings: DataFrame, least: int = 20) -> DataFrame:
     days = Window.partitionBy("movie_id").orderBy("_day")
     counted = daily.select(
         "movie_id",
-        F.date_from_unix_date("_day").alias("day"),
+        "_day",
         F.sum("n").over(days.rangeBetween(-6, 0)).alias("n_week"),
         F.coalesce(F.sum("n").over(days.rangeBetween(-34, -7)), F.lit(0).cast("bigint")).alias("n_before"),
     )
-    return counted.filter((F.col("n_week") >= least) & (4 * F.col("n_week") >= 3 * F.col("n_before")))
+    bursts = counted.filter((F.col("n_week") >= least) & (4 * F.col("n_week") >= 3 * F.col("n_before")))
+    # Made into dates only here: before the windows, the dates would be shuffled along with the day numbers.
+    return bursts.select("movie_id", F.date_from_unix_date("_day").alias("day"), "n_week", "n_before")

@@ -1,13 +1,13 @@
-"""How many rows a query moves between tasks."""
+"""What a query moves between tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def shuffled_rows(df: DataFrame) -> int:
-    """Rows that all shuffles of ``df`` wrote when it was collected; call ``collect`` on it first."""
-    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+def shuffles(df: DataFrame) -> list[tuple[int, int]]:
+    """Rows and columns that each shuffle of ``df`` wrote when it was collected; call ``collect`` on it first."""
+    nodes, found = [df._jdf.queryExecution().executedPlan()], []
     while nodes:
         node = nodes.pop()
         kind = node.getClass().getSimpleName()
@@ -17,6 +17,6 @@ def shuffled_rows(df: DataFrame) -> int:
             nodes.append(node.plan())
         elif kind != "ReusedExchangeExec":
             if kind == "ShuffleExchangeExec":
-                total += node.metrics().apply("shuffleRecordsWritten").value()
+                found.append((node.metrics().apply("shuffleRecordsWritten").value(), node.output().size()))
             nodes += [node.children().apply(i) for i in range(node.children().size())]
-    return total
+    return found

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cinestat.operators import activity, model, segments
 
 from row_bags import bag
-from shuffles import shuffled_rows
+from shuffles import shuffles
 
 SCHEMA = "user_id INT, movie_id INT, rating INT, timestamp BIGINT"
 
@@ -56,7 +57,7 @@ def test_sessions_within_a_day_are_shuffled_once(spark):
     midnight = spark.createDataFrame([(0, m, 3, 86_400 * 200 + 600 * m) for m in range(-3, 4)], SCHEMA)
     found = activity.rating_sessions(noon.unionByName(midnight))
     assert (0, 86_400 * 200 - 1800, 86_400 * 200 + 1800, 7, 7) in bag(found.collect())
-    assert 2007 <= shuffled_rows(found) < 2100
+    assert 2007 <= sum(rows for rows, _ in shuffles(found)) < 2100
 
 
 def test_sessions_of_odd_rows(spark):
@@ -82,6 +83,14 @@ def test_planted_burst_is_found(spark):
     assert {(r.n_week, r.n_before) for r in found if r.movie_id == 1} == {(54, 56)}
 
 
+def test_bursts_shuffle_movie_day_and_count_only(spark):
+    # Ratings without a movie count as one movie's, equal rows all count, and those without a time take no part.
+    rows = [(1, m, 3, 86_400 * d) for m in (None, 5) for d in (10, 11) for _ in range(12)] + [(1, 5, 3, None)] * 30
+    found = activity.rating_bursts(spark.createDataFrame(rows, SCHEMA))
+    assert bag(found.collect()) == bag([(m, datetime.date(1970, 1, 12), 24, 0) for m in (None, 5)])
+    assert {columns for _, columns in shuffles(found)} == {3}
+
+
 @pytest.fixture(scope="module")
 def tastes(spark):
     """Five groups of viewers, each fond of one genre and averse to another."""
