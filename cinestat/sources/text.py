@@ -54,8 +54,14 @@ def scan_text_folder(
     # What a row id has to be raised by to become the line number. A split is known by a hash of
     # its path and start, two numbers that take far less room than a path.
     key = [F.xxhash64("_path", "_block").alias("_a"), F.hash("_path", "_block").alias("_b")]
+    # Compare path components only: "file:/x", "file:///x" and "hdfs://host/x" all name /x.
+    path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    below_folder = F.length("_path") - F.length(path_only) + len(prefix) + 1
     shifts = splits.select(
-        *key, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first_id") + 1).alias("_shift")
+        *key,
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first_id") + 1).alias("_shift"),
+        # Where the file's name begins in its path, found once per split and not for every line.
+        F.when(F.startswith(path_only, F.lit(prefix)), below_folder).otherwise(1).alias("_name_at"),
     ).checkpoint()
     groups = max(1, -(-shifts.count() // BROADCAST_SPLITS))
     keyed = lines.select("value", "_path", "_row_id", *key)
@@ -66,14 +72,10 @@ def scan_text_folder(
             for i in range(groups)
         ],
     )
-    # Compare path components only: "file:/x", "file:///x" and "hdfs://host/x" all name /x.
-    path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    file_name = F.when(
-        F.startswith(path_only, F.lit(prefix)),
-        F.substring(path_only, len(prefix) + 1, 1 << 30),
-    ).otherwise(F.col("_path"))
+    file_name = F.substring("_path", F.col("_name_at"), F.lit(1 << 30))
+    decoded = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
     return numbered.select(
         "value",
-        F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.when(F.contains(file_name, F.lit("%")), decoded).otherwise(file_name).alias("file_name"),
         (F.col("_row_id") + F.col("_shift")).cast("int").alias("line_no"),
     )

@@ -50,6 +50,19 @@ def test_scan_text_folder_keeps_every_line(spark, monkeypatch, splits):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_scan_text_folder_names_odd_files(spark):
+    folder = fresh_dir(spark, "text-names")
+    names = ["a b.tsv", "a+b.tsv", "a%20b.tsv", "sub/\u00e9.tsv", "plain.tsv"]
+    os.makedirs(os.path.join(folder, "sub"))
+    for name in [*names, "empty.tsv"]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write("" if name == "empty.tsv" else "x\n\nx")
+    scanned = scan_text_folder(spark, folder)
+    assert bag(scanned.collect()) == bag((v, name, i) for name in names for i, v in ((1, "x"), (2, ""), (3, "x")))
+    # The path is taken apart once per split, not for every line.
+    assert "regexp_replace" not in scanned._jdf.queryExecution().executedPlan().toString()
+
+
 def _land(folder, names):
     for name in names:
         arrival, values = FILES[name]
